@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrolscope.functions.cleaning import canonical_state, district_key
-from enrolscope.operators import area, capacity, coverage, demand, prepare
+from enrolscope.operators import area, capacity, coverage, demand, forecast, prepare
 from enrolscope.plans.data import ServiceData
 
 # ---------------------------------------------------------------- preparation
@@ -184,3 +184,59 @@ def capacity_pressure(spark: SparkSession, folder: str, state: str = capacity.DE
 def top_centre_load(spark: SparkSession, folder: str, state: str = capacity.DEFAULT_CAPACITY_STATE,
                     min_centres: float = 0, n: int = 12) -> DataFrame:
     return capacity.top_centre_load(centre_load(spark, folder, state), min_centres, n)
+
+# ---------------------------------------------------------------- demand model
+
+
+def _model_run(spark: SparkSession, folder: str):
+    from enrolscope.plans.forecast_job import DemandModelRun
+
+    return DemandModelRun(ServiceData(spark, folder))
+
+
+def district_month_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.district_month_panel(ServiceData(spark, folder).rollup("enrolment", "biometric"))
+
+
+def demand_lag_features(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.demand_lag_features(district_month_panel(spark, folder))
+
+
+def demand_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.demand_feature_rows(demand_lag_features(spark, folder))
+
+
+def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    split = forecast.holdout_split(demand_feature_rows(spark, folder))
+    return split.select("month", "state", "district_clean", "is_test")
+
+
+def fit_demand_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The fitted model described tree by tree (weight, nodes, depth)."""
+    return forecast.model_trees(spark, _model_run(spark, folder).model)
+
+
+def holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return _model_run(spark, folder).metrics()
+
+
+def latest_month_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return _model_run(spark, folder).forecast()
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    return _model_run(spark, folder).importance()
+
+
+def top_forecast_districts(spark: SparkSession, folder: str, state: str | None = None, n: int = 12) -> DataFrame:
+    return forecast.top_forecast_districts(latest_month_forecast(spark, folder), state, n)
+
+
+def top_model_drivers(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    return forecast.top_model_drivers(feature_importance(spark, folder), n)
+
+
+def demand_forecast_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    from enrolscope.plans.forecast_job import demand_forecast_job as run_job
+
+    return run_job(ServiceData(spark, folder), out_dir)
