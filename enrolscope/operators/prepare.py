@@ -91,6 +91,14 @@ def prepare_facts(raw: DataFrame, area_map: DataFrame, fact: str,
     return joined.select(*prepared_columns(fact))
 
 
+def cleaning_flags(raw: DataFrame) -> DataFrame:
+    """Raw lines with ``kept`` (state and district survive cleaning) and ``dated``
+    (the date parses) flags."""
+    cleaned = _cleaned(raw)
+    kept = F.col("state").isNotNull() & F.col("district_clean").isNotNull()
+    return cleaned.withColumn("kept", kept).withColumn("dated", F.col("date").isNotNull())
+
+
 def cleaning_rejects(raws: dict[str, DataFrame]) -> DataFrame:
     """Raw lines that preparation drops, with the fact and the reason ('state' or 'district')."""
     parts = []

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrolscope.functions.cleaning import canonical_state, district_key
-from enrolscope.operators import area, capacity, coverage, demand, forecast, prepare
+from enrolscope.operators import area, capacity, coverage, demand, forecast, prepare, segmentation, views
 from enrolscope.plans.data import ServiceData
 
 # ---------------------------------------------------------------- preparation
@@ -240,3 +240,124 @@ def demand_forecast_job(spark: SparkSession, folder: str, out_dir: str | None =
     from enrolscope.plans.forecast_job import demand_forecast_job as run_job
 
     return run_job(ServiceData(spark, folder), out_dir)
+
+# ---------------------------------------------------------------- segmentation
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    return segmentation.standardize_features(district_service_metrics(spark, folder))
+
+
+def _scaled(spark: SparkSession, folder: str) -> DataFrame:
+    from enrolscope.session import work_dir
+
+    work_dir(spark)
+    return standardize_features(spark, folder).checkpoint(eager=True)
+
+
+def cluster_ward(spark: SparkSession, folder: str, k: int = segmentation.DEFAULT_K) -> DataFrame:
+    return segmentation.ward_labels(_scaled(spark, folder), k)
+
+
+def cluster_bisecting(spark: SparkSession, folder: str, k: int = segmentation.DEFAULT_K) -> DataFrame:
+    return segmentation.cluster_bisecting(_scaled(spark, folder), k)
+
+
+def cluster_kmeans(spark: SparkSession, folder: str, k: int = segmentation.DEFAULT_K) -> DataFrame:
+    return segmentation.cluster_kmeans(_scaled(spark, folder), k)
+
+
+def cluster_dbscan(spark: SparkSession, folder: str) -> DataFrame:
+    return segmentation.dbscan_labels(_scaled(spark, folder))
+
+
+def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
+    return segmentation.pca_projection(_scaled(spark, folder))
+
+
+def segment_districts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Segment districts and write the segmented table; returns the written table."""
+    from enrolscope.session import scratch_path
+
+    out = out_dir or scratch_path(spark, "segments")
+    segments = segmentation.segment_districts(district_service_metrics(spark, folder))
+    segments.select(*segmentation.SEGMENT_COLUMNS).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def cluster_view(spark: SparkSession, folder: str, state: str | None = None,
+                 method: str = "cluster_dbscan") -> DataFrame:
+    return views.cluster_view(segment_districts(spark, folder), state, method)
+
+
+def cluster_sizes(spark: SparkSession, folder: str, method: str = "cluster_dbscan",
+                  state: str | None = None) -> DataFrame:
+    return views.cluster_sizes(segment_districts(spark, folder), state, method)
+
+
+def density_outliers(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    metrics = district_service_metrics(spark, folder)
+    labels = segmentation.dbscan_labels(_scaled(spark, folder))
+    return views.density_outliers(metrics.join(labels, segmentation.KEY), state)
+
+# ---------------------------------------------------------------- overview and browsing
+
+
+def executive_highlights(spark: SparkSession, folder: str) -> DataFrame:
+    data = ServiceData(spark, folder)
+    rollup = data.rollup()
+    ratios = demand.district_update_ratios(demand.district_service_metrics(rollup))
+    shares = coverage.district_age_shares(rollup)
+    return views.executive_highlights(shares, demand.update_hotspots(ratios), capacity.centre_load(ratios, data.zones))
+
+
+BROWSABLE_TABLES = ("enrolment", "demographic", "biometric", "district_ratios", "forecast", "capacity", "clusters")
+
+
+def browsable_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the seven tables offered for browsing and download."""
+    data = ServiceData(spark, folder)
+    if name in ("enrolment", "demographic", "biometric"):
+        return data.prepared(name)
+    if name == "district_ratios":
+        return district_update_ratios(spark, folder)
+    if name == "forecast":
+        return latest_month_forecast(spark, folder)
+    if name == "capacity":
+        return centre_load(spark, folder)
+    if name == "clusters":
+        return segment_districts(spark, folder)
+    raise ValueError(f"name must be one of {BROWSABLE_TABLES}, not {name!r}")
+
+
+def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and column counts of the seven browsable tables, computed without fitting models."""
+    from enrolscope.plans.forecast_job import forecast_row_count
+
+    data = ServiceData(spark, folder)
+    return views.table_profile({
+        "enrolment": (data.prepared("enrolment"), len(prepare.prepared_columns("enrolment"))),
+        "demographic": (data.prepared("demographic"), len(prepare.prepared_columns("demographic"))),
+        "biometric": (data.prepared("biometric"), len(prepare.prepared_columns("biometric"))),
+        "district_ratios": (district_update_ratios(spark, folder), len(demand.RATIO_COLUMNS)),
+        "forecast": (forecast_row_count(data), len(forecast.FORECAST_COLUMNS)),
+        "capacity": (centre_load(spark, folder), 8),
+        "clusters": (district_service_metrics(spark, folder), len(segmentation.SEGMENT_COLUMNS)),
+    })
+
+
+def export_result_csv(spark: SparkSession, folder: str, name: str = "district_ratios",
+                      out_dir: str | None = None) -> DataFrame:
+    """Write one browsable table as CSV and return it as read back from the files."""
+    from enrolscope.session import scratch_path
+
+    table = browsable_table(spark, folder, name)
+    out = out_dir or scratch_path(spark, f"export-{name}")
+    views.export_csv(table, out)
+    return views.read_exported_csv(spark, out, table.schema)
+
+
+def refresh_dashboard_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    from enrolscope.plans.refresh import refresh_dashboard_tables as run
+
+    return run(spark, folder, out_dir)

@@ -44,6 +44,11 @@ class ServiceData:
                                                          self.max_broadcast_rows)
         return self._prepared[fact]
 
+    def use_prepared(self, prepared: dict[str, DataFrame]) -> "ServiceData":
+        """Use already prepared (for example written and re-read) facts from now on."""
+        self._prepared.update(prepared)
+        return self
+
     def rollup(self, *facts: str) -> DataFrame:
         """District-month rollup of ``facts`` (all three by default)."""
         chosen = facts or tuple(FACTS)

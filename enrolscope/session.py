@@ -47,3 +47,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+class TableSpool:
+    """Writes loop state as Parquet tables under one new folder of the work folder.
+
+    Iterative algorithms write each round's state and read it back, which cuts the
+    plan completely: unlike a checkpoint, the re-read table carries no trace of the
+    plan that produced it, so planning time stays flat over hundreds of rounds, and a
+    lost executor never recomputes an earlier round.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = scratch_path(spark, name)
+        self._n = 0
+
+    def save(self, df, label: str = "t"):
+        path = f"{self.root}/{self._n:05d}-{label}"
+        self._n += 1
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
