@@ -55,7 +55,9 @@ def canonical_state(c: Column, aliases: dict[str, str] | None = None,
     spaced = collapse_space(c)
     aliased = F.coalesce(F.try_element_at(_map_literal(aliases), spaced), spaced) if aliases else spaced
     titled = F.initcap(aliased)
-    return F.when(titled.isin(list(allowed)), titled)
+    # A lookup in a map from each allowed name to itself keeps the title-cased text
+    # or gives null, evaluating the cleaning chain once per row.
+    return F.try_element_at(_map_literal({name: name for name in allowed}), titled)
 
 
 def district_key(c: Column) -> Column:
