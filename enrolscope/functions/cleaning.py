@@ -57,7 +57,22 @@ def canonical_state(c: Column, aliases: dict[str, str] | None = None,
     titled = F.initcap(aliased)
     # A lookup in a map from each allowed name to itself keeps the title-cased text
     # or gives null, evaluating the cleaning chain once per row.
-    return F.try_element_at(_map_literal({name: name for name in allowed}), titled)
+    allowed_map = _map_literal({name: name for name in allowed})
+    cleaned = F.try_element_at(allowed_map, titled)
+    # Most lines already carry a canonical name, which cleans to itself (the names are
+    # title-cased words with single spaces and none is an alias); only the rest go
+    # through the regular expressions.
+    fast = [name for name in allowed if name not in aliases and collapse_text(name) == name
+            and " ".join(w[:1].upper() + w[1:].lower() for w in name.split(" ")) == name]
+    return F.when(c.isin(fast), c).otherwise(cleaned)
+
+
+def collapse_text(text: str) -> str:
+    """Python counterpart of ``collapse_space`` for constant names."""
+    return " ".join(text.split())
+
+
+_ASCII_LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def district_key(c: Column) -> Column:
@@ -72,7 +87,11 @@ def district_key(c: Column) -> Column:
     s = F.replace(s, F.lit("*"), F.lit(""))
     s = F.regexp_replace(s, _SPACE_AROUND_DASH, "-")
     s = F.regexp_replace(s, _ANY_SPACE_RUN, " ")
-    return F.nullif(s, F.lit(""))
+    # Plain names (ASCII letters and single inner spaces) key to their lower case; the
+    # test is a character translation, far cheaper than the expressions above.
+    plain = ((F.length(F.translate(c, _ASCII_LETTERS + " ", "")) == 0) & (F.length(c) > 0)
+             & ~F.startswith(c, F.lit(" ")) & ~F.endswith(c, F.lit(" ")) & ~F.contains(c, F.lit("  ")))
+    return F.when(plain, F.lower(c)).otherwise(F.nullif(s, F.lit("")))
 
 
 def location_label(c: Column) -> Column:

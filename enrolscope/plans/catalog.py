@@ -54,7 +54,7 @@ def cleaning_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def district_month_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return ServiceData(spark, folder).rollup()
+    return ServiceData(spark, folder).lazy_rollup()
 
 
 def distinct_states(spark: SparkSession, folder: str) -> DataFrame:

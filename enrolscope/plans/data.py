@@ -14,9 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from enrolscope.operators import prepare, rollup
 from enrolscope.operators.joins import MAX_BROADCAST_ROWS
 from enrolscope.sources import extracts
+from enrolscope.session import work_dir
 from enrolscope.sources.extracts import FACTS, ServiceInputs
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """``df`` spread over the session's cores when its scan has fewer splits than cores.
+
+    A small extract stored as one row group is read by a single task, which would run
+    all of the cleaning on one core.  Such inputs are redistributed round-robin; large
+    inputs already arrive in more splits than cores and are left untouched, so no
+    full-volume shuffle is ever added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class ServiceData:
     """Prepared inputs of the service analytics for one set of input locations."""
 
@@ -26,9 +41,10 @@ class ServiceData:
         self.inputs = ServiceInputs.in_folder(inputs) if isinstance(inputs, str) else inputs
         self.max_broadcast_rows = max_broadcast_rows
         self._prepared: dict[str, DataFrame] = {}
+        self._rollups: dict[tuple[str, ...], DataFrame] = {}
 
     def raw(self, fact: str) -> DataFrame:
-        return extracts.read_fact_extract(self.spark, self.inputs, fact)
+        return spread_small_scan(extracts.read_fact_extract(self.spark, self.inputs, fact))
 
     def raw_facts(self) -> dict[str, DataFrame]:
         return {fact: self.raw(fact) for fact in FACTS}
@@ -50,7 +66,23 @@ class ServiceData:
         return self
 
     def rollup(self, *facts: str) -> DataFrame:
-        """District-month rollup of ``facts`` (all three by default)."""
+        """District-month rollup of ``facts`` (all three by default), computed once.
+
+        The rollup is the only step that reads the facts, and analyses use it several
+        times in one plan (a threshold subquery, distinct counts, a ranking).  Each use
+        prunes different columns, so Spark would not share one computation between
+        them; the rollup is therefore checkpointed to the shared work folder (one pass
+        over the facts) and every analysis reads that small table.
+        """
+        chosen = tuple(sorted(facts or tuple(FACTS)))
+        if chosen not in self._rollups:
+            work_dir(self.spark)
+            table = rollup.district_month_rollup({f: self.prepared(f) for f in chosen})
+            self._rollups[chosen] = table.checkpoint(eager=True)
+        return self._rollups[chosen]
+
+    def lazy_rollup(self, *facts: str) -> DataFrame:
+        """The rollup as a plan over the facts, without materializing it."""
         chosen = facts or tuple(FACTS)
         return rollup.district_month_rollup({f: self.prepared(f) for f in chosen})
 

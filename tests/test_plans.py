@@ -17,11 +17,18 @@ def test_no_python_evaluation(spark, smallest, name):
 
 
 def test_scans_read_only_needed_columns(spark, smallest):
-    df = catalog.district_service_metrics(spark, smallest)
+    df = catalog.district_month_rollup(spark, smallest)
     text = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema" in text or "Scan parquet" in text
     assert "received_at" not in text and "source_file" not in text
 
 
+def test_analyses_read_the_rollup_once(spark, smallest):
+    df = catalog.service_kpis(spark, smallest)
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" not in text
+
+
 def test_area_dimension_is_broadcast(spark, smallest):
     df = catalog.prepare_enrolment_facts(spark, smallest)
     df.collect()
