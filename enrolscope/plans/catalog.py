@@ -285,14 +285,28 @@ def segment_districts(spark: SparkSession, folder: str, out_dir: str | None = No
     return spark.read.parquet(out)
 
 
+def _one_method_segments(spark: SparkSession, folder: str, method: str) -> DataFrame:
+    """District metrics with the labels of one clustering method only.
+
+    Each method reads the same national standardization on its own, so its labels are
+    those ``segment_districts`` attaches; the other methods need not run.
+    """
+    views.check_method(method)
+    scaled = _scaled(spark, folder)
+    labels = {"cluster_dbscan": segmentation.dbscan_labels,
+              "cluster_agnes": segmentation.ward_labels,
+              "cluster_diana": segmentation.cluster_bisecting}[method](scaled)
+    return district_service_metrics(spark, folder).join(labels, segmentation.KEY, "left")
+
+
 def cluster_view(spark: SparkSession, folder: str, state: str | None = None,
                  method: str = "cluster_dbscan") -> DataFrame:
-    return views.cluster_view(segment_districts(spark, folder), state, method)
+    return views.cluster_view(_one_method_segments(spark, folder, method), state, method)
 
 
 def cluster_sizes(spark: SparkSession, folder: str, method: str = "cluster_dbscan",
                   state: str | None = None) -> DataFrame:
-    return views.cluster_sizes(segment_districts(spark, folder), state, method)
+    return views.cluster_sizes(_one_method_segments(spark, folder, method), state, method)
 
 
 def density_outliers(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
