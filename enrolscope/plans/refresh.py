@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from enrolscope.operators import area, capacity, coverage, demand, segmentation
+from enrolscope.operators import area, capacity, coverage, demand, segmentation, views
+from enrolscope.operators.rollup import district_month_rollup
 from enrolscope.plans.data import ServiceData
 from enrolscope.plans.forecast_job import DemandModelRun
 from enrolscope.session import scratch_path
@@ -34,8 +35,6 @@ def refresh_dashboard_tables(spark: SparkSession, inputs, out_dir: str | None =
     save("pincode_area_map", data.area_map)
     prepared = {fact: save(f"prepared_{fact}", data.prepared(fact)) for fact in FACTS}
     zones = save("centre_zones", data.zones)
-    from enrolscope.operators.rollup import district_month_rollup
-
     rollup = save("district_month_rollup", district_month_rollup(prepared))
 
     metrics = save("district_service_metrics", demand.district_service_metrics(rollup))
@@ -49,8 +48,6 @@ def refresh_dashboard_tables(spark: SparkSession, inputs, out_dir: str | None =
     save("exclusion_watchlist", area.exclusion_watchlist(rollup))
     load = save("centre_load", capacity.centre_load(ratios, zones))
     save("capacity_pressure", capacity.capacity_pressure(load))
-    from enrolscope.operators import views
-
     save("executive_highlights", views.executive_highlights(shares, hotspots, load))
 
     run = DemandModelRun(ServiceData(spark, inputs).use_prepared(prepared))
