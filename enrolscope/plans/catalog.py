@@ -375,3 +375,12 @@ def refresh_dashboard_tables(spark: SparkSession, folder: str, out_dir: str | No
     from enrolscope.plans.refresh import refresh_dashboard_tables as run
 
     return run(spark, folder, out_dir)
+
+
+def late_line_share(spark: SparkSession, folder: str) -> DataFrame:
+    """How many dated lines of each file month belong to an earlier month, per fact."""
+    from enrolscope.operators.arrivals import late_line_share as shares
+    from enrolscope.sources.extracts import FACTS
+
+    data = ServiceData(spark, folder)
+    return shares({fact: data.prepared(fact) for fact in FACTS})
