@@ -71,13 +71,14 @@ def _cleaned(raw: DataFrame) -> DataFrame:
 
 
 def prepare_facts(raw: DataFrame, area_map: DataFrame, fact: str,
-                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                  max_broadcast_rows: int | None = MAX_BROADCAST_ROWS) -> DataFrame:
     """Prepared fact lines: parsed date and month, canonical state, district key,
     numeric pincode and area type.
 
     Lines whose state or district does not survive cleaning are dropped; repeated
     lines are kept.  The area dimension is broadcast when its row count is within
-    ``max_broadcast_rows``.
+    ``max_broadcast_rows``; ``None`` means the caller has already decided (see
+    ``bounded_broadcast``) and ``area_map`` is used as given.
     """
     kept = (
         _cleaned(raw)
@@ -85,7 +86,7 @@ def prepare_facts(raw: DataFrame, area_map: DataFrame, fact: str,
         .withColumn("pincode", decimal_code(F.col("pincode")))
         .withColumn("month", month_bucket(F.col("date")))
     )
-    dim = bounded_broadcast(area_map, max_broadcast_rows)
+    dim = area_map if max_broadcast_rows is None else bounded_broadcast(area_map, max_broadcast_rows)
     joined = kept.join(dim, "pincode", "left").withColumn(
         "area_type", F.coalesce(F.col("area_type"), F.lit(AREA_UNKNOWN)))
     return joined.select(*prepared_columns(fact))

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from enrolscope.operators import prepare, rollup
-from enrolscope.operators.joins import MAX_BROADCAST_ROWS
+from enrolscope.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 from enrolscope.sources import extracts
 from enrolscope.session import work_dir
 from enrolscope.sources.extracts import FACTS, ServiceInputs
@@ -54,10 +54,19 @@ class ServiceData:
         return prepare.pincode_area_map(extracts.read_urban_directory(self.spark, self.inputs),
                                         extracts.read_rural_directory(self.spark, self.inputs))
 
+    @cached_property
+    def area_dimension(self) -> DataFrame:
+        """The area map materialized once for this run, marked for broadcast if small enough.
+
+        All three facts join it; computing it once (a checkpoint in the shared work
+        folder) and checking its size once serves every join.
+        """
+        work_dir(self.spark)
+        return bounded_broadcast(self.area_map.checkpoint(eager=True), self.max_broadcast_rows)
+
     def prepared(self, fact: str) -> DataFrame:
         if fact not in self._prepared:
-            self._prepared[fact] = prepare.prepare_facts(self.raw(fact), self.area_map, fact,
-                                                         self.max_broadcast_rows)
+            self._prepared[fact] = prepare.prepare_facts(self.raw(fact), self.area_dimension, fact, None)
         return self._prepared[fact]
 
     def use_prepared(self, prepared: dict[str, DataFrame]) -> "ServiceData":
