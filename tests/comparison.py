@@ -35,19 +35,22 @@ def normalized(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
-def duckdb_rows(folder: str, name: str):
+def duckdb_rows(folder: str, name: str, sql: str | None = None):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    cur = con.execute(reference_sql()[name])
+    cur = con.execute(sql if sql is not None else reference_sql()[name])
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
 
-def diff(spark_df, folder: str, name: str) -> str | None:
-    """None when the Spark result equals the reference result, else a short report."""
-    cols, expected = duckdb_rows(folder, name)
+def diff(spark_df, folder: str, name: str, sql: str | None = None) -> str | None:
+    """None when the Spark result equals the reference result, else a short report.
+
+    ``sql`` overrides the library's reference SQL for ``name``.
+    """
+    cols, expected = duckdb_rows(folder, name, sql)
     got = spark_df.collect()
     if list(spark_df.columns) != cols:
         return f"columns differ: {spark_df.columns} vs {cols}"
