@@ -67,3 +67,17 @@ def test_model_learns_a_planted_signal(spark):
     latest = forecast.latest_month_forecast(model, split.drop("is_test"))
     assert latest.select("month").distinct().collect()[0].month == "2025-12"
     assert latest.count() == 50
+
+
+def test_split_on_the_tables(spark, data_root):
+    from enrolscope.plans import catalog
+
+    folder = f"{data_root}/sf0.01"
+    split = catalog.holdout_split(spark, folder)
+    counts = split.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_test").alias("t")).first()
+    assert counts.n >= 200 and 0.15 <= counts.t / counts.n <= 0.25
+    rows = catalog.demand_feature_rows(spark, folder)
+    assert counts.n == rows.count()
+    latest = rows.agg(F.max("month")).first()[0]
+    profile = {r.table_name: r.rows for r in catalog.table_profile(spark, folder).collect()}
+    assert profile["forecast"] == rows.where(F.col("month") == latest).count()
