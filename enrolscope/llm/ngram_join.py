@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from enrolscope.llm.components import connected_components
 from enrolscope.llm.texthash import ngram_hashes, random_odd, scrambled, slices, text_bytes, word_hashes
+from enrolscope.operators.joins import bounded_broadcast
 from enrolscope.session import TableSpool
 
 
@@ -164,7 +165,8 @@ def ngram_classes(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataFrame:
     cells = parts.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks")).withColumn(
         "other", other).select("text_id", "copies", "block", F.col("root").alias("candidates"),
                                F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    compared = cells.join(texts_in, F.col("doc_id") == F.col("text_id")).drop("doc_id").groupBy(
+    candidates = bounded_broadcast(parts.select(F.col("text_id").alias("doc_id")))
+    compared = cells.join(texts_in.join(candidates, "doc_id", "left_semi"), F.col("doc_id") == F.col("text_id")).drop("doc_id").groupBy(
         "candidates", "low", "high").applyInArrow(_verify(rules), "text_id long, links long, root long")
     compared = spool.save(compared, "compared")
     classes = connected_components(compared.select(F.col("text_id").alias("a"), F.col("root").alias("b")), spool)
@@ -188,4 +190,5 @@ def drop_near_duplicates(docs: DataFrame, rules: JoinRules = JoinRules()) -> Dat
     Rows that repeat a ``doc_id`` stay or go together.
     """
     gone = ngram_classes(docs, rules).where("class_id <> doc_id").select(F.col("doc_id").alias("_gone")).distinct()
+    gone = bounded_broadcast(TableSpool(docs.sparkSession, "near-duplicates").save(gone))
     return docs.join(gone, docs["doc_id"] == F.col("_gone"), "left_anti")
