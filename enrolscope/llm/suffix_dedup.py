@@ -34,7 +34,7 @@ class RepeatRules:
 
     length: int = 100
     gram: int = 32
-    task_pieces: int = 60_000
+    task_pieces: int = 30_000
 
 
 def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -155,7 +155,7 @@ def _mark(rules: RepeatRules):
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             ids = batch.column(0).to_numpy()
-            for start, stop in slices(offsets, 4_000_000):
+            for start, stop in slices(offsets, 2_000_000):
                 part = offsets[start: stop + 1]
                 text, first, last, marker, times = find_markers(data[part[0]: part[-1]], part - part[0], rules)
                 yield pa.RecordBatch.from_arrays(
