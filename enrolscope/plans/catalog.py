@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 from enrolscope.functions.cleaning import canonical_state, district_key
 from enrolscope.operators import area, capacity, coverage, demand, forecast, prepare, segmentation, views
 from enrolscope.plans.data import ServiceData
+from enrolscope.session import scratch_path
+
+
+def _written(df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """``df`` written as a table to ``out_dir``, or to a new folder, and read back."""
+    out = out_dir or scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(out)
+    return df.sparkSession.read.parquet(out)
+
 
 # ---------------------------------------------------------------- preparation
 
@@ -29,32 +38,32 @@ def clean_district_names(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.clean_district_names(*data.raw_facts().values())
 
 
-def build_pincode_area_map(spark: SparkSession, folder: str) -> DataFrame:
-    return ServiceData(spark, folder).area_map
+def build_pincode_area_map(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return _written(ServiceData(spark, folder).area_map, "pincode-area-map", out_dir)
 
 
-def prepare_enrolment_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return ServiceData(spark, folder).prepared("enrolment")
+def prepare_enrolment_facts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return _written(ServiceData(spark, folder).prepared("enrolment"), "prepared-enrolment", out_dir)
 
 
-def prepare_demographic_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return ServiceData(spark, folder).prepared("demographic")
+def prepare_demographic_facts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return _written(ServiceData(spark, folder).prepared("demographic"), "prepared-demographic", out_dir)
 
 
-def prepare_biometric_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return ServiceData(spark, folder).prepared("biometric")
+def prepare_biometric_facts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return _written(ServiceData(spark, folder).prepared("biometric"), "prepared-biometric", out_dir)
 
 
 def prepare_centre_zones(spark: SparkSession, folder: str) -> DataFrame:
     return ServiceData(spark, folder).zones
 
 
-def cleaning_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return prepare.cleaning_rejects(ServiceData(spark, folder).raw_facts())
+def cleaning_rejects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return _written(prepare.cleaning_rejects(ServiceData(spark, folder).raw_facts()), "cleaning-rejects", out_dir)
 
 
-def district_month_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return ServiceData(spark, folder).lazy_rollup()
+def district_month_rollup(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return _written(ServiceData(spark, folder).lazy_rollup(), "district-month-rollup", out_dir)
 
 
 def distinct_states(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,12 +286,8 @@ def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_districts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Segment districts and write the segmented table; returns the written table."""
-    from enrolscope.session import scratch_path
-
-    out = out_dir or scratch_path(spark, "segments")
     segments = segmentation.segment_districts(district_service_metrics(spark, folder))
-    segments.select(*segmentation.SEGMENT_COLUMNS).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return _written(segments.select(*segmentation.SEGMENT_COLUMNS), "segments", out_dir)
 
 
 def _one_method_segments(spark: SparkSession, folder: str, method: str) -> DataFrame:

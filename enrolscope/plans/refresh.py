@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from enrolscope.operators import area, capacity, coverage, demand, segmentation, views
+from enrolscope.operators import area, capacity, coverage, demand, prepare, segmentation, views
 from enrolscope.operators.rollup import district_month_rollup
 from enrolscope.plans.data import ServiceData
 from enrolscope.plans.forecast_job import DemandModelRun
@@ -34,6 +34,7 @@ def refresh_dashboard_tables(spark: SparkSession, inputs, out_dir: str | None =
 
     save("pincode_area_map", data.area_map)
     prepared = {fact: save(f"prepared_{fact}", data.prepared(fact)) for fact in FACTS}
+    save("cleaning_rejects", prepare.cleaning_rejects(data.raw_facts()))
     zones = save("centre_zones", data.zones)
     rollup = save("district_month_rollup", district_month_rollup(prepared))
 

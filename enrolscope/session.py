@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -29,11 +30,14 @@ def local_session(app: str = "enrolscope", cores: str = "*", shuffle_partitions:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the session's ``spark.checkpoint.dir``.  Only when the session names none (a
-    local trial) is a fresh local folder created and set.
+    It is the session's ``spark.checkpoint.dir``.  Only when a local session names none is
+    a fresh local folder created and set; on a cluster, where no local folder is shared,
+    that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="enrolscope-")
         spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)

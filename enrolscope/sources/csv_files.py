@@ -1,58 +1,58 @@
 """CSV drops whose files may order, add or omit columns differently.
 
-Spark's CSV reader binds columns by position, so a folder of files with
-different headers would silently swap columns.  This reader reads every line
-once as text cells, finds each file's header line, and binds each cell by the
-name its own file's header gives it.
+Spark's CSV reader binds columns by position, so a folder of files with different
+headers would silently swap columns.  This reader takes each file's header line first,
+groups the files by header, and reads each group with its own columns.
 """
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from enrolscope.operators.joins import bounded_broadcast
+#: Columns that a file says about itself when its header lacks them.
+FILE_COLUMNS = {"source_file": "_metadata.file_name", "received_at": "_metadata.file_modification_time"}
+
 
-# Files are read into this many text cells; columns beyond it are not seen.
-MAX_CSV_COLUMNS = 64
+def files_by_header(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
+    """The CSV files under ``path`` by header line; one row per file reaches the driver."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"), "value")
+    # Within the split that starts a file, lines keep file order.
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    groups: dict[str, list[str]] = {}
+    for row in first.orderBy("file").collect():
+        groups.setdefault(row.header.lstrip("\ufeff"), []).append(row.file)
+    return groups
 
 
-def read_csv_by_header(spark: SparkSession, path: str | list[str], schema: T.StructType,
-                       max_columns: int = MAX_CSV_COLUMNS) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """Lines of all CSV files under ``path``, bound to ``schema`` by header names.
 
-    The first line of each file is its header.  A field absent from a file's header
-    is null for that file's lines; header names not in ``schema`` are ignored.  Every
-    value is read as text and then converted as ``conform_by_name`` does.
+    The first line of each file is its header, with any number of columns.  A field absent
+    from it is null for that file's lines, but ``source_file`` and ``received_at`` then
+    come from the file's name and time.  Header names not in ``schema`` are ignored.
+    Values are read as text and converted as ``conform_by_name`` does.  A path without
+    any CSV line is an error.
     """
     from enrolscope.sources.extracts import conform_by_name
 
-    wide = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
-    reader = spark.read.schema(wide).option("header", False).option("mode", "PERMISSIVE")
-    lines = (
-        reader.csv(path)
-        .select(
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_line"),
-            F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("_cells"),
-        )
-    )
-    # Within the split that starts a file, lines keep file order, so the least line id
-    # of that split is the header.  One row per file survives the aggregation.
-    headers = (
-        lines.where(F.col("_block") == 0)
-        .groupBy("_file")
-        .agg(F.min_by(F.struct("_line", "_cells"), F.col("_line")).alias("_h"))
-        .select("_file", F.col("_h._line").alias("_header_line"), F.col("_h._cells").alias("_header"))
-    )
-    bound = lines.join(bounded_broadcast(headers), "_file").where(F.col("_line") != F.col("_header_line"))
-    cells = [
-        F.when(F.array_position("_header", field.name) > 0,
-               F.try_element_at("_cells", F.array_position("_header", field.name).cast("int")))
-        .alias(field.name)
-        for field in schema.fields
-    ]
-    text = bound.select(*cells)
-    return conform_by_name(text, schema)
+    groups = files_by_header(spark, path)
+    if not groups:
+        raise FileNotFoundError(f"no CSV files with a header line under {path}")
+    parts = []
+    for header, files in groups.items():
+        names = next(csv.reader([header]))
+        cells = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
+        lines = spark.read.schema(cells).option("header", True).option("mode", "PERMISSIVE").csv(files)
+        known = {name: F.col(f"_c{i}") for i, name in reversed(list(enumerate(names)))}
+        own = {name: F.col(source) for name, source in FILE_COLUMNS.items()}
+        bound = {**own, **known}
+        parts.append(conform_by_name(
+            lines.select(*[bound[f.name].alias(f.name) for f in schema.fields if f.name in bound]), schema))
+    return reduce(DataFrame.unionByName, parts)

@@ -138,7 +138,9 @@ class ServiceInputs:
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
     if fmt == "csv":
         return read_csv_by_header(spark, path, schema)
-    return conform_by_name(spark.read.parquet(path), schema)
+    # With the schema given, each file is bound by name; a column that one file lacks is
+    # null for its lines only.
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_fact_extract(spark: SparkSession, inputs: ServiceInputs, fact: str) -> DataFrame:

@@ -1,7 +1,12 @@
 """CSV drops whose files order or omit columns differently are bound by header name."""
 
+import csv
+from dataclasses import replace
+
+import pytest
+
 from enrolscope.sources.csv_files import read_csv_by_header
-from enrolscope.sources.extracts import BIOMETRIC, extract_schema
+from enrolscope.sources.extracts import BIOMETRIC, ServiceInputs, extract_schema, read_fact_extract
 from enrolscope.operators.views import export_csv, read_exported_csv
 
 
@@ -34,3 +39,37 @@ def test_export_round_trip(spark, tmp_path):
     export_csv(df, out)
     back = read_exported_csv(spark, out, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_wide_files_and_file_metadata(spark, tmp_path):
+    # Made-up file with the measures behind 66 other columns, and no columns about the file.
+    extra = [f"x{i}" for i in range(66)]
+    (tmp_path / "wide.csv").write_text(
+        ",".join([*extra, "date", "state", "district", "pincode", "bio_age_5_17", "bio_age_17_"]) + "\n"
+        + ",".join(["0"] * 66 + ["01-03-2025", "Goa", "North Goa", "403506", "5", "6"]) + "\n", encoding="utf-8")
+    row, = read_csv_by_header(spark, str(tmp_path), extract_schema(BIOMETRIC)).collect()
+    assert (row.bio_age_5_17, row.bio_age_17_, row.source_file) == (5, 6, "wide.csv")
+    assert row.received_at is not None
+
+
+def test_folder_without_files_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_csv_by_header(spark, str(tmp_path), extract_schema(BIOMETRIC))
+
+
+def test_parquet_files_with_missing_columns(spark, tmp_path):
+    # Made-up extract files: the first, by name, lacks the last measure.
+    full = spark.createDataFrame([("01-03-2025", "Goa", 5, 7)], "date string, state string, bio_age_5_17 long, bio_age_17_ long")
+    full.drop("bio_age_17_").coalesce(1).write.parquet(str(tmp_path / "in"))
+    full.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    inputs = replace(ServiceInputs.in_folder(str(tmp_path)), biometric=str(tmp_path / "in"))
+    rows = read_fact_extract(spark, inputs, "biometric").collect()
+    assert sorted(r.bio_age_17_ or 0 for r in rows) == [0, 7]
+
+
+def test_exported_quotes_and_line_breaks(spark, tmp_path):
+    df = spark.createDataFrame([('say "a, b"', 1), ("two\nlines", 2)], "name string, n long")
+    export_csv(df, str(tmp_path / "out"))
+    assert sorted(read_exported_csv(spark, str(tmp_path / "out"), df.schema).collect()) == sorted(df.collect())
+    cells = [row for f in (tmp_path / "out").glob("*.csv") for row in csv.reader(f.open(newline="", encoding="utf-8"))]
+    assert ['say "a, b"', "1"] in cells and ["two\nlines", "2"] in cells

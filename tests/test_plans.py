@@ -3,6 +3,7 @@
 import pytest
 
 from enrolscope.plans import catalog
+from enrolscope.plans.data import ServiceData
 
 
 def _plan(df) -> str:
@@ -17,7 +18,7 @@ def test_no_python_evaluation(spark, smallest, name):
 
 
 def test_scans_read_only_needed_columns(spark, smallest):
-    df = catalog.district_month_rollup(spark, smallest)
+    df = ServiceData(spark, smallest).lazy_rollup()
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in text or "Scan parquet" in text
     assert "received_at" not in text and "source_file" not in text
@@ -30,18 +31,22 @@ def test_analyses_read_the_rollup_once(spark, smallest):
 
 
 def test_area_dimension_is_broadcast(spark, smallest):
-    df = catalog.prepare_enrolment_facts(spark, smallest)
+    df = ServiceData(spark, smallest).prepared("enrolment")
     df.collect()
     assert "BroadcastHashJoin" in _plan(df)
 
 
 def test_oversized_dimension_falls_back_to_shuffle(spark, smallest):
     from enrolscope.operators import prepare
-    from enrolscope.plans.data import ServiceData
 
+    # Spark itself would broadcast a table this small.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     data = ServiceData(spark, smallest)
     df = prepare.prepare_facts(data.raw("enrolment"), data.area_map, "enrolment", max_broadcast_rows=10)
-    rows = df.count()
+    try:
+        rows, text = df.count(), _plan(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert rows == data.prepared("enrolment").count()
-    text = _plan(df)
-    assert "SortMergeJoin" in text or "ShuffledHashJoin" in text or "BroadcastHashJoin" in text
+    assert "SortMergeJoin" in text or "ShuffledHashJoin" in text

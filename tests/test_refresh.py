@@ -9,7 +9,7 @@ def test_refresh_writes_every_table(spark, smallest, tmp_path):
     manifest = {r.table_name: (r.path, r.rows) for r in
                 refresh_dashboard_tables(spark, smallest, str(tmp_path / "dash")).collect()}
     expected = {"pincode_area_map", "prepared_enrolment", "prepared_demographic", "prepared_biometric",
-                "centre_zones", "district_month_rollup", "district_service_metrics", "district_update_ratios",
+                "cleaning_rejects", "centre_zones", "district_month_rollup", "district_service_metrics", "district_update_ratios",
                 "district_age_shares", "state_age_shares", "monthly_service_balance", "service_kpis",
                 "update_dominant_months", "update_hotspots", "exclusion_watchlist", "centre_load",
                 "capacity_pressure", "executive_highlights", "latest_month_forecast", "holdout_metrics",

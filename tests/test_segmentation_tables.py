@@ -1,6 +1,7 @@
 """Ward and DBSCAN on the given tables agree with brute-force versions."""
 
 import numpy as np
+import pytest
 
 from enrolscope.operators import segmentation as seg
 from enrolscope.plans import catalog
@@ -27,3 +28,9 @@ def test_ward_on_tables(spark, data_root):
     expected = _brute_ward(pts, seg.DEFAULT_K)
     got = {(r.state, r.district_clean): r.cluster_agnes for r in catalog.cluster_ward(spark, folder).collect()}
     assert _partition({k: expected[f"d{i:03d}"] for i, k in enumerate(keys)}) == _partition(got)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_bisecting_splits_the_given_districts(spark, data_root, scale):
+    labels = catalog.cluster_bisecting(spark, f"{data_root}/{scale}")
+    assert 2 <= labels.select("cluster_diana").distinct().count() <= 5
