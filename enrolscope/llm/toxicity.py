@@ -35,7 +35,7 @@ class ToxicityRules:
     min_ratio: float = 0.7
     smoothing: float = 1.0
     penalty: float = 3e-4
-    steps: int = 300
+    steps: int = 200
     threshold: float = 0.7
 
 
@@ -80,21 +80,27 @@ def _fit(texts: pa.Array, toxic: np.ndarray, rules: ToxicityRules) -> ToxicityMo
         share = (toxic.sum() + 1) / (len(toxic) + 2)
         return ToxicityModel(np.zeros(size, np.float32), float(np.log(share / (1 - share))), rules)
     data, offsets = text_bytes(texts)
-    pairs = []
-    for start, stop in slices(offsets, 2_000_000):
-        part = offsets[start: stop + 1]
-        text, bucket = ngrams_of(data[part[0]: part[-1]], part - part[0], rules)
-        pairs.append(np.unique((text + start) << rules.buckets_log2 | bucket))
-    pairs = np.concatenate(pairs)
-    row, bucket = pairs >> rules.buckets_log2, pairs & (size - 1)
-    in_toxic = np.bincount(bucket[toxic[row]], minlength=size)
-    in_other = np.bincount(bucket[~toxic[row]], minlength=size)
+
+    def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Text number and bucket of every n-gram that a text contains, some texts at a time."""
+        for start, stop in slices(offsets, 1_000_000):
+            part = offsets[start: stop + 1]
+            text, bucket = ngrams_of(data[part[0]: part[-1]], part - part[0], rules)
+            found = np.unique(text << rules.buckets_log2 | bucket)
+            yield (found >> rules.buckets_log2) + start, found & (size - 1)
+
+    # Counting first and reading the texts again keeps only telling n-grams in memory.
+    in_toxic, in_other = np.zeros(size), np.zeros(size)
+    for text, bucket in pairs():
+        in_toxic += np.bincount(bucket[toxic[text]], minlength=size)
+        in_other += np.bincount(bucket[~toxic[text]], minlength=size)
     share = lambda counts, texts: (counts + rules.smoothing) / (texts + 2 * rules.smoothing)
     ratio = np.log(share(in_toxic, toxic.sum()) / share(in_other, (~toxic).sum()))
     used = (in_toxic + in_other >= rules.min_texts) & (np.abs(ratio) >= rules.min_ratio)
     place = np.cumsum(used) - 1
-    kept = used[bucket]
-    row, column, value = row[kept], place[bucket[kept]], ratio[bucket[kept]]
+    telling = [(text[used[bucket]], bucket[used[bucket]]) for text, bucket in pairs()]
+    row, bucket = (np.concatenate(x) for x in zip(*telling))
+    column, value = place[bucket], ratio[bucket]
     # Adam on the logistic loss, both labels weighing the same.
     importance = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     weights = np.zeros(int(used.sum()) + 1)
