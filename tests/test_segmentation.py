@@ -1,7 +1,5 @@
 """Clustering and projection checked against small brute-force NumPy versions."""
 
-import itertools
-
 import numpy as np
 import pytest
 
@@ -22,17 +20,31 @@ def _partition(labels: dict) -> list:
 
 
 def _brute_ward(points, k):
-    clusters = {i: [i] for i in range(len(points))}
-    while len(clusters) > k:
-        best = None
-        for a, b in itertools.combinations(sorted(clusters), 2):
-            pa, pb = points[clusters[a]], points[clusters[b]]
-            cost = len(pa) * len(pb) / (len(pa) + len(pb)) * ((pa.mean(0) - pb.mean(0)) ** 2).sum()
-            if best is None or cost < best[0]:
-                best = (cost, a, b)
-        _, a, b = best
-        clusters[a] += clusters.pop(b)
-    return {f"d{m:03d}": c for c, members in clusters.items() for m in members}
+    members = [[i] for i in range(len(points))]
+    n, centres = np.ones(len(points)), points.astype(float)
+    while len(members) > k:
+        cost = n[:, None] * n / (n[:, None] + n) * ((centres[:, None] - centres) ** 2).sum(-1)
+        np.fill_diagonal(cost, np.inf)
+        a, b = sorted(np.unravel_index(cost.argmin(), cost.shape))
+        members[a] += members.pop(b)
+        n[a] += n[b]
+        centres[a] = points[members[a]].mean(0)
+        n, centres = np.delete(n, b), np.delete(centres, b, 0)
+    return {f"d{m:03d}": c for c, group in enumerate(members) for m in group}
+
+
+def test_ward_compares_few_pairs_of_skewed_points(spark):
+    rng = np.random.default_rng(13)
+    points = np.vstack([rng.normal(scale=0.05, size=(990, 3)), rng.uniform(-40, 40, size=(10, 3))])
+    rows = [(i, int(1 + i % 3), *map(float, p)) for i, p in enumerate(points)]
+    clusters = spark.createDataFrame(rows, "cid long, n long, x double, y double, z double")
+    pairs = seg.ward_candidates(clusters, seg.Grid.around(clusters)).select("a.cid", "b.cid", "cost").toPandas()
+    pairs.columns = ["a", "b", "cost"]
+    assert len(pairs) < 0.1 * len(points) ** 2
+    n = np.array([r[1] for r in rows])
+    cost = n[:, None] * n / (n[:, None] + n) * ((points[:, None] - points) ** 2).sum(-1)
+    np.fill_diagonal(cost, np.inf)
+    assert np.allclose(pairs.groupby("a").cost.min().to_numpy(), cost.min(1))
 
 
 def test_ward_cut_needs_whole_tree(spark):

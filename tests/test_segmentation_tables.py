@@ -22,8 +22,9 @@ def test_dbscan_on_tables(spark, data_root):
     assert {k: expected[f"d{i:03d}"] for i, k in enumerate(keys)} == got
 
 
-def test_ward_on_tables(spark, data_root):
-    folder = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_ward_on_tables(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
     keys, pts = _points(spark, folder)
     expected = _brute_ward(pts, seg.DEFAULT_K)
     got = {(r.state, r.district_clean): r.cluster_agnes for r in catalog.cluster_ward(spark, folder).collect()}
