@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrolscope.functions.cleaning import location_label, safe_ratio
+from enrolscope.functions.cleaning import location_label, safe_ratio, state_geo_name
 from enrolscope.operators.coverage import ranked
 
 SERVICE_METRIC_COLUMNS = [
@@ -160,3 +160,27 @@ def top_update_pressure(ratios: DataFrame, state: str | None = None, min_total:
         "rank", "state", "district_clean", location_label(F.col("district_clean")).alias("district_label"),
         "total_enrolments", "total_updates", "total_update_ratio", "update_mix", "threshold",
     )
+
+
+def state_update_ratios(ratios: DataFrame, min_enrolments: int = 100) -> DataFrame:
+    """Updates per enrolment in every state, and its hotspots by its own districts' threshold.
+
+    State ratios are those of the summed totals.  Only districts with ``min_enrolments``
+    count for the threshold, which is null below two of them.
+    """
+    eligible = F.col("total_enrolments") >= min_enrolments
+    ratio = F.when(eligible, F.col("total_update_ratio"))
+    thresholds = ratios.groupBy("state").agg((F.avg(ratio) + F.stddev_samp(ratio)).alias("threshold"))
+    totals = ["total_enrolments", "total_demographic_updates", "total_biometric_updates", "total_updates"]
+    # One row per canonical state is always small enough to broadcast.
+    sums = ratios.join(F.broadcast(thresholds), "state").groupBy("state").agg(
+        *[F.sum(c).alias(c) for c in totals], F.count_if(eligible).alias("eligible_districts"),
+        F.first("threshold").alias("threshold"), F.count_if(ratio > F.col("threshold")).alias("hotspots"))
+    per_enrolment = lambda c: safe_ratio(F.col(c), F.col("total_enrolments"))
+    demographic, biometric = per_enrolment("total_demographic_updates"), per_enrolment("total_biometric_updates")
+    return sums.select(
+        "state", state_geo_name(F.col("state")).alias("state_geo"), *totals,
+        demographic.alias("demographic_update_ratio"), biometric.alias("biometric_update_ratio"),
+        per_enrolment("total_updates").alias("total_update_ratio"),
+        F.when(biometric > demographic, F.lit("Biometric-led")).otherwise(F.lit("Demographic-led")).alias("update_mix"),
+        "eligible_districts", "threshold", "hotspots")

@@ -8,6 +8,10 @@ all_states AS (
     SELECT state AS raw_state FROM enrolment_counts
     UNION SELECT state FROM demographic_update_counts
     UNION SELECT state FROM biometric_update_counts
+    UNION SELECT "State" FROM state_centre_zones
+    UNION SELECT "State" FROM district_population
+    UNION SELECT stateNameEnglish FROM urban_local_bodies
+    UNION SELECT stateNameEnglish FROM rural_villages
 ),
 state_titled AS (
     SELECT raw_state,
@@ -23,6 +27,9 @@ all_districts AS (
     SELECT district AS raw_district FROM enrolment_counts
     UNION SELECT district FROM demographic_update_counts
     UNION SELECT district FROM biometric_update_counts
+    UNION SELECT "District" FROM centre_zones
+    UNION SELECT "District" FROM state_centre_zones
+    UNION SELECT "District" FROM district_population
 ),
 district_keys AS (
     SELECT raw_district,

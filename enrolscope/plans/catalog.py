@@ -1,8 +1,9 @@
 """Ready-made analyses over a folder of inputs.
 
-Each function takes a session and the folder holding the six input tables
+Each function takes a session and the folder holding the input tables
 (``enrolment_counts``, ``demographic_update_counts``, ``biometric_update_counts``,
-``urban_local_bodies``, ``rural_villages``, ``centre_zones``) and returns the
+``urban_local_bodies``, ``rural_villages``, ``centre_zones``; for the national analyses also
+``state_centre_zones`` and ``district_population``) and returns the
 analysis as a lazy DataFrame.  Optional keyword arguments are the view
 parameters of the dashboard (state, volume floor, list length).
 """
@@ -13,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrolscope.functions.cleaning import canonical_state, district_key
-from enrolscope.operators import area, capacity, coverage, demand, forecast, prepare, segmentation, views
+from enrolscope.operators import area, audit, capacity, coverage, demand, directory, forecast, prepare, segmentation, views
 from enrolscope.plans.data import ServiceData
-from enrolscope.session import scratch_path
+from enrolscope.session import scratch_path, work_dir
+from enrolscope.sources import extracts
 
 
 def _written(df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
@@ -389,3 +391,63 @@ def late_line_share(spark: SparkSession, folder: str) -> DataFrame:
 
     data = ServiceData(spark, folder)
     return shares({fact: data.prepared(fact) for fact in FACTS})
+
+
+def audit_extract_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of repeated, redelivered, dropped and unreadable lines for every delivered file."""
+    return audit.audit_extract_files(ServiceData(spark, folder).raw_facts())
+
+
+def revision_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How much late lines and revisions changed each month's totals."""
+    return audit.revision_impact(ServiceData(spark, folder).raw_facts())
+
+
+def district_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw spellings that map to each district key."""
+    return audit.district_name_variants(ServiceData(spark, folder).raw_facts())
+
+# ---------------------------------------------------------------- national planning
+
+
+def state_update_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """Updates per enrolment and hotspots of every state."""
+    return demand.state_update_ratios(district_update_ratios(spark, folder))
+
+
+def national_capacity_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Load per centre and lacking centres in all states that publish their centres."""
+    data = ServiceData(spark, folder)
+    zones = capacity.zones_by_state(extracts.read_centre_zones(spark, data.inputs),
+                                    extracts.read_state_centre_zones(spark, data.inputs))
+    return capacity.national_capacity_plan(district_update_ratios(spark, folder), zones)
+
+
+def reconciled_district_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Service totals per official district, with all its spellings."""
+    data = ServiceData(spark, folder)
+    return directory.reconciled_district_totals(
+        demand.district_service_metrics(data.rollup()), extracts.read_urban_directory(spark, data.inputs),
+        extracts.read_rural_directory(spark, data.inputs))
+
+
+def district_penetration(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrolments per 100 residents of every district."""
+    return directory.district_penetration(district_age_shares(spark, folder),
+                                          extracts.read_population(spark, ServiceData(spark, folder).inputs))
+
+
+def pincode_service_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Places, enrolments and days without service of every directory pincode."""
+    data = ServiceData(spark, folder)
+    work_dir(spark)
+    lines = prepare.cleaning_flags(data.raw("enrolment")).where("kept")
+    return directory.pincode_service_coverage(
+        extracts.read_urban_directory(spark, data.inputs), extracts.read_rural_directory(spark, data.inputs),
+        directory.enrolments_by_pincode(lines).checkpoint(eager=True))
+
+
+def next_month_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Biometric demand expected in the month after the data ends, with a backtest."""
+    work_dir(spark)
+    return forecast.next_month_forecast(district_month_panel(spark, folder).checkpoint(eager=True))

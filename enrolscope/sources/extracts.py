@@ -74,6 +74,12 @@ RURAL_SCHEMA = T.StructType([
 
 ZONES_SCHEMA = T.StructType([T.StructField("District", T.StringType()), T.StructField("Count", T.StringType())])
 
+STATE_ZONES_SCHEMA = T.StructType([T.StructField("State", T.StringType()), *ZONES_SCHEMA.fields])
+
+POPULATION_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("State", "District", "Area")]
+    + [T.StructField(c, T.LongType()) for c in ("population_0_5", "population_5_17", "population_18_greater")])
+
 
 def conform_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns from ``df`` by name, casting each to its type.
@@ -102,10 +108,11 @@ def conform_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class ServiceInputs:
-    """Locations of the six inputs of the service analytics.
+    """Locations of the inputs of the service analytics.
 
     ``fmt`` is ``"parquet"`` for tables or ``"csv"`` for folders of CSV drops with a
-    header line, whose columns may come in any order.
+    header line, whose columns may come in any order.  Only the national analyses read
+    ``state_zones`` and ``population``.
     """
 
     enrolment: str
@@ -115,6 +122,8 @@ class ServiceInputs:
     rural: str
     zones: str
     fmt: str = "parquet"
+    state_zones: str | None = None
+    population: str | None = None
 
     @classmethod
     def in_folder(cls, folder: str, fmt: str = "parquet") -> "ServiceInputs":
@@ -129,6 +138,8 @@ class ServiceInputs:
             rural=f"{root}/rural_villages{ext}",
             zones=f"{root}/centre_zones{ext}",
             fmt=fmt,
+            state_zones=f"{root}/state_centre_zones{ext}",
+            population=f"{root}/district_population{ext}",
         )
 
     def fact_path(self, fact: str) -> str:
@@ -161,3 +172,13 @@ def read_rural_directory(spark: SparkSession, inputs: ServiceInputs) -> DataFram
 def read_centre_zones(spark: SparkSession, inputs: ServiceInputs) -> DataFrame:
     """Published service-centre counts per district."""
     return _read(spark, inputs.zones, ZONES_SCHEMA, inputs.fmt)
+
+
+def read_state_centre_zones(spark: SparkSession, inputs: ServiceInputs) -> DataFrame:
+    """Published service-centre counts per district of several states."""
+    return _read(spark, inputs.state_zones, STATE_ZONES_SCHEMA, inputs.fmt)
+
+
+def read_population(spark: SparkSession, inputs: ServiceInputs) -> DataFrame:
+    """Projected residents per district and area."""
+    return _read(spark, inputs.population, POPULATION_SCHEMA, inputs.fmt)

@@ -11,7 +11,7 @@ import duckdb
 from enrolscope.operators.sql import reference_sql
 
 RAW_TABLES = ("enrolment_counts", "demographic_update_counts", "biometric_update_counts",
-              "urban_local_bodies", "rural_villages", "centre_zones")
+              "urban_local_bodies", "rural_villages", "centre_zones", "state_centre_zones", "district_population")
 
 
 def _norm(v):
