@@ -260,10 +260,13 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scaled(spark: SparkSession, folder: str) -> DataFrame:
-    from enrolscope.session import work_dir
+    return _scaled_metrics(district_service_metrics(spark, folder))
 
-    work_dir(spark)
-    return standardize_features(spark, folder).checkpoint(eager=True)
+
+def _scaled_metrics(metrics: DataFrame) -> DataFrame:
+    """Standardized metrics, computed once for the clustering that reads them repeatedly."""
+    work_dir(metrics.sparkSession)
+    return segmentation.standardize_features(metrics).checkpoint(eager=True)
 
 
 def cluster_ward(spark: SparkSession, folder: str, k: int = segmentation.DEFAULT_K) -> DataFrame:
@@ -299,11 +302,12 @@ def _one_method_segments(spark: SparkSession, folder: str, method: str) -> DataF
     those ``segment_districts`` attaches; the other methods need not run.
     """
     views.check_method(method)
-    scaled = _scaled(spark, folder)
+    metrics = district_service_metrics(spark, folder)
+    scaled = _scaled_metrics(metrics)
     labels = {"cluster_dbscan": segmentation.dbscan_labels,
               "cluster_agnes": segmentation.ward_labels,
               "cluster_diana": segmentation.cluster_bisecting}[method](scaled)
-    return district_service_metrics(spark, folder).join(labels, segmentation.KEY, "left")
+    return metrics.join(labels, segmentation.KEY, "left")
 
 
 def cluster_view(spark: SparkSession, folder: str, state: str | None = None,
@@ -318,7 +322,7 @@ def cluster_sizes(spark: SparkSession, folder: str, method: str = "cluster_dbsca
 
 def density_outliers(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     metrics = district_service_metrics(spark, folder)
-    labels = segmentation.dbscan_labels(_scaled(spark, folder))
+    labels = segmentation.dbscan_labels(_scaled_metrics(metrics))
     return views.density_outliers(metrics.join(labels, segmentation.KEY), state)
 
 # ---------------------------------------------------------------- overview and browsing
@@ -352,18 +356,25 @@ def browsable_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Row and column counts of the seven browsable tables, computed without fitting models."""
+    """Row and column counts of the seven browsable tables, computed without fitting models.
+
+    All counts come from one rollup, which carries the number of lines behind each row.
+    """
     from enrolscope.plans.forecast_job import forecast_row_count
 
     data = ServiceData(spark, folder)
+    rollup = data.rollup()
+    metrics = demand.district_service_metrics(rollup)
+    ratios = demand.district_update_ratios(metrics)
+    lines = F.coalesce(F.sum("lines"), F.lit(0)).alias("rows")
+    facts = {fact: (rollup.where(F.col("fact") == fact).agg(lines), len(prepare.prepared_columns(fact)))
+             for fact in extracts.FACTS}
     return views.table_profile({
-        "enrolment": (data.prepared("enrolment"), len(prepare.prepared_columns("enrolment"))),
-        "demographic": (data.prepared("demographic"), len(prepare.prepared_columns("demographic"))),
-        "biometric": (data.prepared("biometric"), len(prepare.prepared_columns("biometric"))),
-        "district_ratios": (district_update_ratios(spark, folder), len(demand.RATIO_COLUMNS)),
+        **facts,
+        "district_ratios": (ratios, len(demand.RATIO_COLUMNS)),
         "forecast": (forecast_row_count(data), len(forecast.FORECAST_COLUMNS)),
-        "capacity": (centre_load(spark, folder), 8),
-        "clusters": (district_service_metrics(spark, folder), len(segmentation.SEGMENT_COLUMNS)),
+        "capacity": (capacity.centre_load(ratios, data.zones), 8),
+        "clusters": (metrics, len(segmentation.SEGMENT_COLUMNS)),
     })
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from enrolscope.operators import prepare, rollup
 from enrolscope.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
@@ -60,6 +61,11 @@ class ServiceData:
         self._prepared.update(prepared)
         return self
 
+    def use_rollup(self, table: DataFrame) -> "ServiceData":
+        """Use an already written rollup of all facts from now on."""
+        self._rollups = {tuple(sorted(FACTS)): table}
+        return self
+
     def rollup(self, *facts: str) -> DataFrame:
         """District-month rollup of ``facts`` (all three by default), computed once.
 
@@ -67,9 +73,13 @@ class ServiceData:
         times in one plan (a threshold subquery, distinct counts, a ranking).  Each use
         prunes different columns, so Spark would not share one computation between
         them; the rollup is therefore checkpointed to the shared work folder (one pass
-        over the facts) and every analysis reads that small table.
+        over the facts) and every analysis reads that small table.  Once there is a rollup
+        of all facts, those of some are taken from it.
         """
         chosen = tuple(sorted(facts or tuple(FACTS)))
+        whole = self._rollups.get(tuple(sorted(FACTS)))
+        if chosen not in self._rollups and whole is not None:
+            self._rollups[chosen] = whole.where(F.col("fact").isin(*chosen))
         if chosen not in self._rollups:
             work_dir(self.spark)
             table = rollup.district_month_rollup({f: self.prepared(f) for f in chosen})

@@ -51,7 +51,7 @@ def refresh_dashboard_tables(spark: SparkSession, inputs, out_dir: str | None =
     save("capacity_pressure", capacity.capacity_pressure(load))
     save("executive_highlights", views.executive_highlights(shares, hotspots, load))
 
-    run = DemandModelRun(ServiceData(spark, inputs).use_prepared(prepared))
+    run = DemandModelRun(data.use_rollup(rollup))
     save("latest_month_forecast", run.forecast())
     save("holdout_metrics", run.metrics())
     save("feature_importance", run.importance())
