@@ -6,11 +6,16 @@ language's reference.  A document whose Jensen-Shannon distance from its languag
 reference is large (shouting, tables, symbol noise, text without ordinary words) is rejected.
 Distances of short texts say little, so each has a minimum length below which it is not
 used.  All of it runs in Spark SQL functions, on one pass over the texts.
+
+How far a text without any common word is from its reference depends on how many the
+language's documents have.  So the limit for texts with fewer common words than usual is
+a part of that distance.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from math import log2, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,12 +39,17 @@ SYMBOLS = "#*$%&|<>"
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits of the rules; the defaults keep ordinary prose of any length."""
+    """Limits of the rules; the defaults keep ordinary prose of any length.
+
+    ``wordless_part`` is the part of the distance of a text without common words from which
+    on a text has too few of them; ``max_word_distance`` holds for all texts.
+    """
 
     min_words: int = 50
     max_repeat_share: float = 0.5
     max_character_distance: float = 0.22
     max_word_distance: float = 0.4
+    wordless_part: float = 0.8
     min_characters: int = 200
     min_histogram_words: int = 100
     common_words: dict[str, list[str]] = field(default_factory=lambda: COMMON_WORDS)
@@ -147,6 +157,20 @@ def language_references(features: DataFrame, column: str, lang: str, rules: Qual
     return {r[0]: (shares(r["characters"]), shares(r["common"])) for r in rows if sum(r["common"])}
 
 
+def wordless_distance(reference: list[float]) -> float:
+    """Jensen-Shannon distance of a text without common words from a reference's word shares."""
+    other = reference[-1]
+    rest = other * log2(2 * other / (1 + other)) if other else 0.0
+    return sqrt(max(0.0, 1 - other + log2(2 / (1 + other)) + rest) / 2)
+
+
+def _usual_weights(lang: str, reference: list[float], rules: QualityRules) -> list[float]:
+    """Weights that give a text with the usual share of its language's common words their sum 1 per word."""
+    own = [w in rules.common_words[lang] for w in rules.vocabulary] + [False]
+    usual = sum(share for share, mine in zip(reference, own) if mine)
+    return [1 / usual if mine and usual else 0.0 for mine in own]
+
+
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), keep_text: bool = True) -> DataFrame:
     """``docs`` with a struct column of counts, distances and the verdict, added last.
 
@@ -169,21 +193,33 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), keep_te
     features = spool.save(features if keep_text else features.drop("text"), "features")
     references = language_references(features, column, "lang", rules)
 
+    def of_language(values: dict[str, list[float]]) -> Column:
+        known = F.create_map(*[x for lang, v in values.items() for x in (F.lit(lang), F.array(*map(F.lit, v)))])
+        return F.element_at(known, F.col("lang"))
+
     def distance(name: str, place: int) -> Column:
         if not references:
             return F.lit(None).cast("double")
-        known = F.create_map(*[x for lang, r in references.items()
-                               for x in (F.lit(lang), F.array(*[F.lit(share) for share in r[place]]))])
-        return let(F.element_at(known, F.col("lang")),
+        return let(of_language({lang: r[place] for lang, r in references.items()}),
                    lambda r: F.when(r.isNotNull(), divergence(F.col(f"{column}.{name}"), r)))
 
     q = F.col(column)
 
+    def lacks_words(distance: Column) -> Column:
+        """Whether a text has fewer common words than usual and is nearly as far off as one without any."""
+        if not references:
+            return F.lit(False)
+        limit = of_language({lang: [rules.wordless_part * wordless_distance(r[1])] for lang, r in references.items()})
+        weights = of_language({lang: _usual_weights(lang, r[1], rules) for lang, r in references.items()})
+        usual = F.aggregate(F.zip_with(q["common"], weights, lambda n, w: n * w), F.lit(0.0), lambda acc, x: acc + x)
+        return (distance > limit[0]) & (usual < q["n_words"])
+
     def verdict(distances: Column) -> Column:
         characters, words = distances["characters"], distances["words"]
         base_failed = (q["n_words"] < rules.min_words) | (q["n_repeat_words"] > rules.max_repeat_share * q["n_words"])
         odd_characters = (q["word_chars"] >= rules.min_characters) & (characters > rules.max_character_distance)
-        odd_words = (q["n_words"] >= rules.min_histogram_words) & (words > rules.max_word_distance)
+        odd_words = (q["n_words"] >= rules.min_histogram_words) & (
+            (words > rules.max_word_distance) | lacks_words(words))
         kept = ~base_failed & ~F.coalesce(odd_characters, F.lit(False)) & ~F.coalesce(odd_words, F.lit(False))
         counts = [q[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
         return F.struct(*counts, base_failed.alias("base_failed"), characters.alias("character_distance"),

@@ -67,6 +67,20 @@ def test_quality_rejects_what_is_unlike_prose(spark):
     assert {r.doc_id for r in quality.keep_good_documents(docs).collect()} == set(range(40))
 
 
+def test_quality_rejects_text_without_common_words(spark):
+    rng = np.random.default_rng(2)
+    names = [f"{a}{b}{c}" for a in "bcdfghklmn" for b in "aeiou" for c in ("ring", "stel")]
+    text = lambda lang: " ".join(rng.choice([*quality.COMMON_WORDS.get(lang, []), *names], 300))
+    # Most German texts are lists of names here, which must not count against the prose.
+    rows = [(i, text("en"), "en") for i in range(40)] + [(40, text(None), "en")]
+    rows += [(50 + i, text("de"), "de") for i in range(4)] + [(60 + i, text(None), "de") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = {r.doc_id: r.quality for r in quality.judge_quality(docs).collect()}
+    assert not judged[40].kept and not judged[40].base_failed and judged[40].character_distance < 0.1
+    assert all(judged[i].kept for i in [*range(40), *range(50, 54)])
+    assert not any(judged[60 + i].kept for i in range(20))
+
+
 def test_mix_reaches_the_targets(spark, odd_docs):
     rows = [(i, f"s{i % 7 if i % 3 else 0}" if i % 50 else None, i % 90) for i in range(3000)]
     sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
