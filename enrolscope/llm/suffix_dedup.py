@@ -11,16 +11,22 @@ smaller than their successor are sorted directly.  All others follow from scanni
 buckets of first bytes in ascending order: when a suffix gets its place, the one starting
 a byte earlier is next in its own bucket.  Adjacent suffixes with a common prefix of
 ``length`` bytes are repeats.
+
+A passage in very many documents gives its markers more pieces than one task can hold.
+These are dealt over several tasks.  Each finds the repeats among its own pieces and hands
+on the hash of every different string with its first start there; a string that comes from
+several tasks is then repeated everywhere but at the first of these starts.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrolscope.llm.texthash import random_odd, scrambled, slices, text_bytes
@@ -30,7 +36,10 @@ from enrolscope.session import TableSpool
 
 @dataclass(frozen=True)
 class RepeatRules:
-    """``gram`` bytes make an n-gram for markers; about ``task_pieces`` pieces share a suffix array."""
+    """``gram`` bytes make an n-gram for markers; about ``task_pieces`` pieces share a suffix array.
+
+    A marker with more than half as many pieces has suffix arrays of its own.
+    """
 
     length: int = 100
     gram: int = 32
@@ -167,7 +176,7 @@ def _mark(rules: RepeatRules):
 
 def _cut(rules: RepeatRules):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each piece: its marker, place and bytes."""
+        """A row for each piece: its marker, place, part and bytes."""
         for batch in batches:
             for r in range(len(batch)):
                 doc, text, runs = (c[r].as_py() for c in batch.columns)
@@ -175,14 +184,16 @@ def _cut(rules: RepeatRules):
                 pieces = [text[x["first"]: x["last"] + rules.length] for x in runs]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x["marker"] for x in runs], pa.int64()), pa.array([doc] * len(runs), pa.int64()),
-                     pa.array([x["first"] for x in runs], pa.int64()), pa.array(pieces, pa.binary())],
-                    ["marker", "doc_id", "first", "piece"])
+                     pa.array([x["first"] for x in runs], pa.int64()), pa.array([x["part"] for x in runs], pa.int64()),
+                     pa.array(pieces, pa.binary())], ["marker", "doc_id", "first", "part", "piece"])
 
     return cut
 
 
 def _spans(rules: RepeatRules):
     def spans(cell: pa.Table) -> pa.Table:
+        """Repeated ranges; for a part of a marker also each different string's first place, with its hash."""
+        is_part = cell["part"][0].as_py() >= 0
         cell = cell.sort_by([("doc_id", "ascending"), ("first", "ascending")])
         docs, first = cell["doc_id"].to_numpy(), cell["first"].to_numpy()
         # Rows that repeat a document bring the same piece twice.
@@ -195,12 +206,18 @@ def _spans(rules: RepeatRules):
         own = np.zeros(len(data) + 1, np.int8)
         own[starts] += 1
         own[starts + sizes - rules.length + 1] -= 1
-        repeated = repeated_starts(data, np.cumsum(own[:-1]) > 0, rules.length)
+        owned = np.cumsum(own[:-1]) > 0
+        repeated = repeated_starts(data, owned, rules.length)
         edges = np.diff(np.concatenate([[0], repeated.astype(np.int8), [0]]))
         begins, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        firsts = np.flatnonzero(owned & ~repeated) if is_part else begins[:0]
+        whole = data.tobytes()
+        hashes = [hashlib.blake2b(whole[k: k + rules.length], digest_size=16).digest() for k in firsts.tolist()]
+        begins, ends = np.append(begins, firsts), np.append(ends, firsts + 1)
         piece = np.searchsorted(starts, begins, "right") - 1
         shift = first[piece] - starts[piece]
-        return pa.table({"doc_id": docs[piece], "begin": begins + shift, "end": ends - 1 + rules.length + shift})
+        return pa.table({"doc_id": docs[piece], "begin": begins + shift, "end": ends - 1 + rules.length + shift,
+                         "string": pa.array([None] * (len(begins) - len(firsts)) + hashes, pa.binary())})
 
     return spans
 
@@ -224,6 +241,16 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_bytes", "kept", "spans"])
 
 
+def deal_runs(runs: DataFrame, rules: RepeatRules) -> DataFrame:
+    """The runs of repeated markers with ``part``: which part of a marker's pieces each is in, -1 if there is one only."""
+    # A run over periodic text is longer than others and counts as several.
+    load = F.sum(1 + F.floor((F.col("last") - F.col("first")) / rules.length))
+    repeated = runs.groupBy("marker").agg(F.sum("times").alias("n"), F.ceil(2 * load / rules.task_pieces).alias("parts"))
+    part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("doc_id", "first"), "parts")).otherwise(-1)
+    return runs.join(repeated.where("n > 1").select("marker", "parts"), "marker").select(
+        "marker", "doc_id", "first", "last", part.alias("part"))
+
+
 def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
     """``doc_id, n_bytes, kept, spans`` for every row of ``docs`` (``doc_id, text``).
 
@@ -246,14 +273,18 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
 
     runs = spool.save(originals.where(F.octet_length("text") >= rules.length).mapInArrow(
         _mark(rules), "marker long, doc_id long, first long, last long, times long"), "markers")
-    repeated = runs.groupBy("marker").agg(F.sum("times").alias("n")).where("n > 1").select("marker")
-    wanted = spool.save(runs.join(repeated, "marker").groupBy("doc_id").agg(
-        F.collect_list(F.struct("marker", "first", "last")).alias("runs")), "wanted")
+    wanted = spool.save(deal_runs(runs, rules).groupBy("doc_id").agg(
+        F.collect_list(F.struct("marker", "first", "last", "part")).alias("runs")), "wanted")
     tasks = -(-(wanted.agg(F.sum(F.size("runs"))).first()[0] or 0) // rules.task_pieces) or 1
     pieces = originals.join(bounded_broadcast(wanted.select("doc_id")), "doc_id", "left_semi").join(wanted, "doc_id").mapInArrow(
-        _cut(rules), "marker long, doc_id long, first long, piece binary")
-    spans = pieces.groupBy(F.pmod("marker", F.lit(tasks)).alias("task")).applyInArrow(
-        _spans(rules), "doc_id long, begin long, end long")
+        _cut(rules), "marker long, doc_id long, first long, part long, piece binary")
+    task = F.when(F.col("part") < 0, F.pmod("marker", F.lit(tasks))).otherwise(F.col("marker"))
+    found = spool.save(pieces.groupBy(task.alias("task"), "part").applyInArrow(
+        _spans(rules), "doc_id long, begin long, end long, string binary"), "found")
+    # A string comes at most once from each part of its marker, so no group here is large.
+    place = F.row_number().over(Window.partitionBy("string").orderBy("doc_id", "begin"))
+    later = found.where("string is not null").withColumn("place", place).where("place > 1")
+    spans = found.where("string is null").select("doc_id", "begin", "end").unionByName(later.select("doc_id", "begin", "end"))
     spans = spool.save(spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("found")), "spans")
 
     touched = bounded_broadcast(spans.select("doc_id"))

@@ -144,6 +144,27 @@ def test_repeated_bytes_match_brute_force(spark, odd_docs):
     assert suffix_dedup.remove_repeats(_empty(spark)).count() == 0
 
 
+def test_a_passage_in_most_documents_is_dealt_over_tasks(spark):
+    rng = np.random.default_rng(11)
+    letters = lambda n: "".join(rng.choice(list("abcdefgh "), n))
+    passage, ends = letters(160), [letters(90) for _ in range(5)]
+    rows = [(i, letters(60) + passage + ends[i % 5] + letters(40)) for i in range(200)] + [(200 + i, "=" * (150 + i)) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    rules = suffix_dedup.RepeatRules(task_pieces=40)
+    seen, expected = set(), {}
+    for i, text in rows:
+        spans = [p for p in range(len(text) - 99) if text[p:p + 100] in seen or seen.add(text[p:p + 100])]
+        gone = {b for p in spans for b in range(p, p + 100)}
+        expected[i] = "".join(c for b, c in enumerate(text) if b not in gone)
+    found = suffix_dedup.remove_repeats(docs, rules).collect()
+    assert {r.doc_id: r.kept.decode() for r in found} == expected
+
+    runs = spark.createDataFrame([(7, i, 0, 50, 1) for i in range(1000)] + [(8, i, 60, 90, 1) for i in range(9)],
+                                 "marker long, doc_id long, first long, last long, times long")
+    parts = {(r.marker, r.part): r["count"] for r in suffix_dedup.deal_runs(runs, rules).groupBy("marker", "part").count().collect()}
+    assert sum(parts.values()) == 1009 and parts[8, -1] == 9 and max(parts.values()) <= rules.task_pieces
+
+
 def test_tokens_equal_a_reference_encoder(spark, odd_docs):
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
     vocabulary = bpe.Vocabulary.read(spark, path)
