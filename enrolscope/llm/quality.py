@@ -43,11 +43,14 @@ class QualityRules:
 
     ``wordless_part`` is the part of the distance of a text without common words from which
     on a text has too few of them; ``max_word_distance`` holds for all texts.
+    ``max_character_distance`` is that of long texts.  One number or token shifts a short text
+    more, so ``character_allowance`` divided by the text's length is added.
     """
 
     min_words: int = 50
     max_repeat_share: float = 0.5
     max_character_distance: float = 0.22
+    character_allowance: float = 24.0
     max_word_distance: float = 0.4
     wordless_part: float = 0.8
     min_characters: int = 200
@@ -217,7 +220,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), keep_te
     def verdict(distances: Column) -> Column:
         characters, words = distances["characters"], distances["words"]
         base_failed = (q["n_words"] < rules.min_words) | (q["n_repeat_words"] > rules.max_repeat_share * q["n_words"])
-        odd_characters = (q["word_chars"] >= rules.min_characters) & (characters > rules.max_character_distance)
+        character_limit = rules.max_character_distance + rules.character_allowance / q["word_chars"]
+        odd_characters = (q["word_chars"] >= rules.min_characters) & (characters > character_limit)
         odd_words = (q["n_words"] >= rules.min_histogram_words) & (
             (words > rules.max_word_distance) | lacks_words(words))
         kept = ~base_failed & ~F.coalesce(odd_characters, F.lit(False)) & ~F.coalesce(odd_words, F.lit(False))

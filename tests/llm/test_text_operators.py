@@ -81,6 +81,18 @@ def test_quality_rejects_text_without_common_words(spark):
     assert not any(judged[60 + i].kept for i in range(20))
 
 
+def test_quality_keeps_short_prose_with_one_token(spark):
+    rng = np.random.default_rng(4)
+    vocabulary = [*quality.COMMON_WORDS["en"], *(f"{a}{b}ing" for a in "bcdfg" for b in "aeiou")]
+    text = lambda n: " ".join(rng.choice(vocabulary, n))
+    # The token is made up for this test.
+    rows = [(i, text(150)) for i in range(40)] + [(40, f"{text(60)} {'7302918465' * 4}"), (41, text(60).upper())]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    judged = {r.doc_id: r.quality for r in quality.judge_quality(docs).collect()}
+    assert judged[40].word_chars >= 200 and judged[40].character_distance > 0.22 and judged[40].kept
+    assert not judged[41].kept
+
+
 def test_mix_reaches_the_targets(spark, odd_docs):
     rows = [(i, f"s{i % 7 if i % 3 else 0}" if i % 50 else None, i % 90) for i in range(3000)]
     sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
