@@ -108,14 +108,14 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None, rules: Secr
     """``doc_id, secret, probability`` for every candidate that the forest takes for a secret.
 
     ``findings`` are labelled examples; without them, those of ``label_findings`` in
-    ``docs`` are used.  If they show one label only, nothing can be told apart and every
-    candidate is returned with probability 1.  A secret that occurs several times gives a
+    ``docs`` are used.  If they show one label only, no forest can be trained, and the
+    candidates that ``label_findings`` takes for secrets are returned with probability 1.  A secret that occurs several times gives a
     row each time, as do repeated documents.  Null and empty texts have none.
     """
     candidates = TableSpool(docs.sparkSession, "secrets").save(find_candidates(docs, rules))
     model = train_secret_filter(label_findings(candidates) if findings is None else findings, rules)
     if model is None:
-        return candidates.select("doc_id", F.col("candidate").alias("secret"), F.lit(1.0).alias("probability"))
+        return label_findings(candidates).where("label = 1").select("doc_id", F.col("candidate").alias("secret"), F.lit(1.0).alias("probability"))
     judged = model.transform(candidate_features(candidates))
     return judged.select("doc_id", F.col("candidate").alias("secret"), vector_to_array("probability")[1].alias("probability")).where(
         F.col("probability") >= rules.threshold)

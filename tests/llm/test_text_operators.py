@@ -204,6 +204,15 @@ def test_secrets_are_removed(spark, odd_docs):
     assert secret_scan.scan_secrets(_empty(spark)).count() == 0
 
 
+def test_findings_of_one_label_leave_harmless_strings(spark):
+    # Made-up card numbers and credential, for this test only.
+    cards = [(i, f"card {4 * 10**15 + i * 7919} paid") for i in range(9)]
+    key = hashlib.sha256(b"one").hexdigest()[:24]
+    clean = lambda rows: {r.doc_id: r.text for r in secret_scan.remove_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean(cards) == dict(cards)
+    assert clean([(1, f'token = "{key}" after')]) == {1: 'token = "[secret removed]" after'}
+
+
 def test_toxicity_on_held_out_texts(spark, odd_docs):
     rng = np.random.default_rng(5)
     words = [f"{a}{b}{c}" for a in ("lor", "mip", "tas", "ven") for b in "aeiou" for c in ("n", "st", "rk")]
