@@ -124,13 +124,15 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None, rules: Secr
 def remove_secrets(docs: DataFrame, findings: DataFrame | None = None, rules: SecretRules = SecretRules()) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced; no document is dropped.
 
-    Only documents that hold a candidate are joined with the findings.
+    Only documents that hold a candidate are joined with the findings.  One without a
+    ``doc_id`` is known by the hash of its text.
     """
-    found = scan_secrets(docs, findings, rules).groupBy(F.col("doc_id").alias("_found_in")).agg(
+    key = F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256))
+    found = scan_secrets(docs.select(key.alias("doc_id"), "text"), findings, rules).groupBy(F.col("doc_id").alias("_found_in")).agg(
         F.sort_array(F.collect_set("secret"), asc=False).alias("_secrets"))
     suspect = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
     cleaned = F.aggregate(F.coalesce("_secrets", F.array().cast("array<string>")), F.col("text"),
                           lambda text, secret: F.replace(text, secret, F.lit(rules.replacement)))
     columns = [cleaned.alias(c) if c == "text" else F.col(c) for c in docs.columns]
-    joined = docs.where(suspect).join(found, F.col("doc_id") == F.col("_found_in"), "left").select(*columns)
+    joined = docs.where(suspect).join(found, key == F.col("_found_in"), "left").select(*columns)
     return docs.where(~suspect).unionByName(joined)

@@ -213,6 +213,13 @@ def test_findings_of_one_label_leave_harmless_strings(spark):
     assert clean([(1, f'token = "{key}" after')]) == {1: 'token = "[secret removed]" after'}
 
 
+def test_secrets_are_removed_without_doc_id(spark):
+    # Made-up credentials, for this test only.
+    keys = [hashlib.sha256(bytes([i])).hexdigest()[:24] for i in range(5)]
+    docs = spark.createDataFrame([(None, f'token = "{k}" after') for k in keys], "doc_id long, text string")
+    assert [r.text for r in secret_scan.remove_secrets(docs).collect()] == ['token = "[secret removed]" after'] * 5
+
+
 def test_toxicity_on_held_out_texts(spark, odd_docs):
     rng = np.random.default_rng(5)
     words = [f"{a}{b}{c}" for a in ("lor", "mip", "tas", "ven") for b in "aeiou" for c in ("n", "st", "rk")]
