@@ -67,19 +67,26 @@ class Block:
     outside: bool
 
 
-def _is_outside(name: str, attributes: str, in_article: bool) -> bool:
+#: Why a block is outside the article: a class, id or role around it, or an element or hidden part.
+BY_NAME, FOR_SURE = 1, 2
+
+
+def _is_outside(name: str, attributes: str, in_article: bool) -> int:
+    """``FOR_SURE``, ``BY_NAME`` or 0."""
     if name in OUTSIDE or (name == "header" and not in_article):
-        return True
+        return FOR_SURE
     if not attributes or name in ("html", "body", "article", "main"):
-        return False
+        return 0
+    if _HIDDEN.search(attributes):
+        return FOR_SURE
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    return bool(OUTSIDE_NAMES.search(names)) or bool(_HIDDEN.search(attributes))
+    return BY_NAME if OUTSIDE_NAMES.search(names) else 0
 
 
 def page_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, with white space and character references resolved."""
     blocks: list[Block] = []
-    opened: list[tuple[str, bool, int]] = []  # name, outside, number of the article around
+    opened: list[tuple[str, int, int]] = []  # name, outside, number of the article around
     parts: list[str] = []
     links = 0
     articles = 0
@@ -88,8 +95,8 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal links
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, outside, article = opened[-1] if opened else ("", False, 0)
-            blocks.append(Block(text, links, article, outside))
+            _, outside, article = opened[-1] if opened else ("", 0, 0)
+            blocks.append(Block(text, links, article, outside > 0))
         parts.clear()
         links = 0
 
@@ -113,7 +120,7 @@ def page_blocks(page: str) -> list[Block]:
         if name == "br":
             parts.append(" ")
         attributes = tag[4] if not tag[2] else ""
-        _, outside, article = opened[-1] if opened else ("", False, 0)
+        _, outside, article = opened[-1] if opened else ("", 0, 0)
         hidden = not tag[2] and name not in VOID and _is_outside(name, attributes, article > 0)
         if name in INLINE and not hidden and not (tag[2] and any(name == o[0] for o in opened)):
             continue
@@ -124,9 +131,13 @@ def page_blocks(page: str) -> list[Block]:
                     pass
         elif name not in VOID and name not in ("p", "li") or hidden:
             if name in ("article", "main") and not article:
+                # A wrapper may be named after a sidebar beside the article.  Later articles in
+                # such wrappers are comments and teasers.
+                if outside == BY_NAME and (name == "main" or not articles):
+                    outside = 0
                 articles += 1
                 article = articles
-            opened.append((name, outside or hidden, article))
+            opened.append((name, max(outside, hidden), article))
     add(page[at:])
     close_block()
     return blocks

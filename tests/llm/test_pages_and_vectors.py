@@ -21,6 +21,14 @@ def test_pages_without_article_and_odd_pages():
     assert len(html_text.main_text(f"<article>{'<p>' + LONG + '</p>'}" * 5000)) > 5000 * len(LONG)
 
 
+def test_a_wrapper_named_after_its_sidebar_keeps_the_article():
+    aside = f"<div class='sidebar'><p>{LONG}</p></div><div id='comments'><article><p>{LONG}</p></article></div>"
+    for name in ("article", "main"):
+        page = f"<div class='page has-sidebar'><{name}><p>{LONG}</p></{name}>{aside}</div>"
+        assert html_text.main_text(page) == LONG.strip()
+    assert html_text.main_text(f"<nav><article><p>{LONG}</p></article></nav><div hidden><main><p>{LONG}</p></main></div>") == ""
+
+
 def test_extraction_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (2, None, "<article>Hi</article>", "y"), (2, None, "<article>Hi</article>", "y")],
                                   "page_id long, url string, html string, text string")
