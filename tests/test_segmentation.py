@@ -2,8 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from enrolscope.operators import segmentation as seg
+from enrolscope.operators.components import connected_components
+from enrolscope.operators.ward import merge_inside, ward_points
+from enrolscope.session import TableSpool
 
 
 def _scaled(spark, points):
@@ -33,18 +37,58 @@ def _brute_ward(points, k):
     return {f"d{m:03d}": c for c, group in enumerate(members) for m in group}
 
 
-def test_ward_compares_few_pairs_of_skewed_points(spark):
+def _ward_in_small_cells(spark, points, k, cell_clusters):
+    index = seg.index_points(_scaled(spark, points))
+    rows = ward_points(index, k, cell_clusters).select("first.district_clean", "root").collect()
+    return _partition({r.district_clean: r.root for r in rows})
+
+
+def test_ward_merges_cell_by_cell_like_one_by_one(spark):
     rng = np.random.default_rng(13)
-    points = np.vstack([rng.normal(scale=0.05, size=(990, 3)), rng.uniform(-40, 40, size=(10, 3))])
-    rows = [(i, int(1 + i % 3), *map(float, p)) for i, p in enumerate(points)]
-    clusters = spark.createDataFrame(rows, "cid long, n long, x double, y double, z double")
-    pairs = seg.ward_candidates(clusters, seg.Grid.around(clusters)).select("a.cid", "b.cid", "cost").toPandas()
-    pairs.columns = ["a", "b", "cost"]
-    assert len(pairs) < 0.1 * len(points) ** 2
-    n = np.array([r[1] for r in rows])
-    cost = n[:, None] * n / (n[:, None] + n) * ((points[:, None] - points) ** 2).sum(-1)
-    np.fill_diagonal(cost, np.inf)
-    assert np.allclose(pairs.groupby("a").cost.min().to_numpy(), cost.min(1))
+    points = np.vstack([rng.normal(scale=0.05, size=(120, 3)), rng.uniform(-40, 40, size=(10, 3))])
+    assert _ward_in_small_cells(spark, points, 5, 16) == _partition(_brute_ward(points, 5))
+
+
+def test_ward_of_points_that_share_the_least_value_of_a_column(spark):
+    # The mean of three equal values can round to just below them, outside the box of the points.
+    least = -0.1 - 0.2
+    points = np.array([[least, least, 0.1 * i + (i % 7) ** 2] for i in range(40)])
+    assert _ward_in_small_cells(spark, points, 4, 4) == _partition(_brute_ward(points, 4))
+
+
+def test_merging_inside_a_cell_leaves_what_may_belong_outside():
+    n, centre = np.ones(4), np.array([[1.0, 5, 5], [1.5, 5, 5], [5, 5, 5], [9.9, 5, 5]])
+    parent, cost, _ = merge_inside(n, centre, np.zeros(3), np.full(3, 10.0), 1)
+    # Only the first two are nearer to each other than to a wall.
+    assert sorted(parent) == [-1, -1, -1, 0] or sorted(parent) == [-1, -1, -1, 1]
+    assert cost.max() == pytest.approx(0.125) and sorted(n) == [1, 1, 1, 2]
+
+
+def test_components_of_a_long_chain_take_few_rounds(spark):
+    spool = TableSpool(spark, "chain")
+    rounds = []
+    save = spool.save
+    spool.save = lambda df, label: (rounds.append(label), save(df, label))[1]
+    chain = spark.range(999).select((F.col("id") * 7919 % 1000).alias("k")).select(
+        F.col("k").alias("a"), ((F.col("k") + 1) % 1000).alias("b"))
+    roots = connected_components(chain, spool)
+    assert roots.count() == 999 and roots.select("root").distinct().count() == 1
+    assert rounds.count("links") < 20
+
+
+def test_segmentation_places_points_once(spark, monkeypatch):
+    built = []
+    build = seg.PointIndex.build.__func__
+    monkeypatch.setattr(seg.PointIndex, "build", classmethod(lambda cls, *a: (built.append(1), build(cls, *a))[1]))
+    rows = [("S", f"d{i:02d}", i * i % 50, i, 3 * i) for i in range(30)]
+    metrics = spark.createDataFrame(rows, "state string, district_clean string, total_enrolments long, "
+                                          "total_demographic_updates long, total_biometric_updates long")
+    assert seg.segment_districts(metrics).count() == 30 and len(built) == 1
+
+
+def test_segmentation_of_no_districts(spark):
+    none = _scaled(spark, [(0, 0, 0)]).limit(0)
+    assert seg.ward_labels(none).count() == 0 and seg.dbscan_labels(none).count() == 0
 
 
 def test_ward_cut_needs_whole_tree(spark):
