@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrolscope.llm import bpe, html_text, mixing, ngram_join, quality, secret_scan, suffix_dedup, topk, toxicity, url_filter
+from enrolscope.llm import bpe, html_text, mixing, ngram_join, quality, secret_scan, source_audit, suffix_dedup, topk, toxicity, url_filter
 
 #: Which sites to take pages from; the longest rule that fits decides.
 SITE_RULES = [
@@ -99,3 +99,8 @@ def digest_tokens(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     decoded = bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary)
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the vocabularies of the sources of a language lie apart, and what each source says more than others."""
+    return source_audit.audit_sources(_table(spark, sf_dir, "documents"))
