@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrolscope.llm import bpe, html_text, mixing, ngram_join, quality, secret_scan, source_audit, suffix_dedup, topk, toxicity, url_filter
+from enrolscope.llm import bpe, html_text, line_dedup, mixing, ngram_join, quality, secret_scan, source_audit, suffix_dedup, topk, toxicity, url_filter
 
 #: Which sites to take pages from; the longest rule that fits decides.
 SITE_RULES = [
@@ -104,3 +104,9 @@ def digest_tokens(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
 def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far the vocabularies of the sources of a language lie apart, and what each source says more than others."""
     return source_audit.audit_sources(_table(spark, sf_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines each document loses because an earlier one has them, with a digest of the rest."""
+    kept = line_dedup.drop_repeated_lines(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
