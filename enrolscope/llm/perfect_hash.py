@@ -79,7 +79,9 @@ def text_pieces(data: np.ndarray, offsets: np.ndarray, most: int) -> Iterator[tu
 
 def distinct(keys: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct key comes first, and for every key the number of its distinct one."""
-    _, first, number = np.unique(keys[0], return_index=True, return_inverse=True)
+    coded = pa.array(keys[0]).dictionary_encode()
+    number, first = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int64)
+    first[number[::-1]] = np.arange(len(number))[::-1]
     if (keys[1][first][number] != keys[1]).any():
         _, first, number = np.unique(np.stack(keys, 1), axis=0, return_index=True, return_inverse=True)
     return first, number.ravel()

@@ -56,21 +56,22 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
         langs = batch.column(0).dictionary_encode()
-        lang = langs.indices.to_numpy()
+        lang = langs.indices.to_numpy().astype(np.int64)
         before = -1, np.zeros(0, np.uint64)
         for first_text, last_text, terms in text_pieces(data, offsets, _PIECE):
             if not len(terms):
                 continue
             first, number = distinct(terms.keys)
             text = np.repeat(np.arange(first_text, last_text + 1), np.diff(terms.bounds))
-            text, number = np.divmod(np.unique(text * len(first) + number), len(first))
+            text, number = np.divmod(pc.unique(pa.array(text * len(first) + number)).to_numpy(), len(first))
             names = terms.keys[0][first]
             # What a text that began in the last piece already had there counts no more.
             new = (text != before[0]) | ~np.isin(names[number], before[1])
             own = names[number[text == last_text]]
             before = last_text, np.union1d(before[1], own) if last_text == before[0] else own
-            pairs, docs = np.unique(lang[text[new]].astype(np.int64) * len(first) + number[new], return_counts=True)
-            at = first[pairs % len(first)]
+            docs = np.bincount(lang[text[new]] * len(first) + number[new])
+            pairs = np.flatnonzero(docs)
+            at, docs = first[pairs % len(first)], docs[pairs]
             yield pa.RecordBatch.from_arrays(
                 [langs.dictionary.take(pa.array(pairs // len(first))), terms.strings().take(pa.array(at)).cast(pa.string()),
                  *[pa.array(k[at].view(np.int64)) for k in terms.keys], pa.array(docs)], ["lang", "term", "key1", "key2", "docs"])
@@ -107,25 +108,28 @@ def _count_terms(shared, most_counters: int):
         held = 0
         for batch in batches:
             data, offsets = text_bytes(batch.column(2))
-            groups = pa.StructArray.from_arrays(batch.columns[:2], ["lang", "source"]).to_pylist()
-            number = {g: i for i, g in enumerate(dict.fromkeys((g["lang"], g["source"]) for g in groups))}
-            group = np.array([number[g["lang"], g["source"]] for g in groups])
+            langs, sources = (c.dictionary_encode() for c in batch.columns[:2])
+            group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
             for first, last, terms in text_pieces(data, offsets, _PIECE):
-                owner, strings = np.repeat(group[first: last + 1], np.diff(terms.bounds)), terms.strings()
+                examples, number = distinct(terms.keys)
+                names, keys = terms.strings().take(pa.array(examples)), [k[examples] for k in terms.keys]
+                owner = np.repeat(group[first: last + 1], np.diff(terms.bounds))
                 order = np.argsort(owner, kind="stable")
-                ends = np.searchsorted(owner[order], np.arange(len(number) + 1))
-                for (lang, source), i in number.items():
-                    own = order[ends[i]: ends[i + 1]]
-                    for part, parts, perfect in hashes.get(lang, []) if len(own) else []:
-                        mine = own[(terms.keys[0][own] >> np.uint64(1)) % np.uint64(parts) == part]
-                        slots = perfect.slots((terms.keys[0][mine], terms.keys[1][mine]), strings.take(pa.array(mine)))
+                owners, starts = np.unique(owner[order], return_index=True)
+                for own, members in zip(owners, np.split(number[order], starts[1:])):
+                    lang, source = langs.dictionary[own // len(sources.dictionary)].as_py(), sources.dictionary[own % len(sources.dictionary)].as_py()
+                    times = np.bincount(members, minlength=len(examples))
+                    for part, parts, perfect in hashes.get(lang, []):
+                        mine = np.flatnonzero((times > 0) & ((keys[0] >> np.uint64(1)) % np.uint64(parts) == part))
+                        slots = perfect.slots((keys[0][mine], keys[1][mine]), names.take(pa.array(mine)))
                         if (lang, source, part) not in counters:
                             if held + len(perfect.terms) > most_counters:
                                 yield from hand_on()
                                 held = 0
                             counters[lang, source, part] = np.zeros(len(perfect.terms), np.int64)
                             held += len(perfect.terms)
-                        np.add.at(counters[lang, source, part], slots[slots >= 0], 1)
+                        # Distinct terms have slots of their own.
+                        counters[lang, source, part][slots[slots >= 0]] += times[mine[slots >= 0]]
         yield from hand_on()
 
     return count
