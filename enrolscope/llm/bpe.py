@@ -31,8 +31,13 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 #: white space after it, which stays with what follows.
 CUT_PATTERN = r" (?=\S)"
 
-#: Pieces a task remembers before it starts anew.
-REMEMBERED = 500_000
+#: About how many bytes of pieces and their ids a task remembers before it starts anew, and
+#: how many bytes a Python string and its place in a dictionary take besides its characters.
+REMEMBERED_BYTES = 32_000_000
+PIECE_BYTES = 180
+
+#: Texts are encoded together up to so many bytes.
+_SLICE = 1_000_000
 
 NO_MERGE = np.int32(2**31 - 1)
 
@@ -165,7 +170,7 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.places = Places()
+        self.places, self.remembered = Places(), 0
         self.ids, self.bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def learn(self, pieces: list[str]) -> None:
@@ -177,10 +182,11 @@ class Encoder:
         ends = np.append(0, np.cumsum(lengths))[np.cumsum([len(tokens) for tokens in split])]
         self.bounds = np.append(self.bounds, self.bounds[-1] + ends)
         self.ids = np.append(self.ids, ids)
+        self.remembered += int(sizes.sum()) + 4 * len(ids) + PIECE_BYTES * len(pieces)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
-        if len(self.places) > REMEMBERED:
+        if self.remembered > REMEMBERED_BYTES:
             self.forget()
         pieces: list[str] = []
         ends = []
@@ -199,35 +205,38 @@ class Encoder:
         return np.split(ids, np.append(0, np.cumsum(lengths))[ends][:-1])
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Token ids of every whole text: ``doc_id, token_ids``.
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False) -> DataFrame:
+    """Token ids of every whole text: ``doc_id, token_ids``; with ``decode`` also the bytes that they stand for.
 
     ``token_ids`` is binary: little-endian unsigned 32-bit integers, as in token files.
     Every match of the split pattern is encoded by itself, and no special tokens are used.  A
-    null or empty text has no ids; repeated rows are encoded alike.
+    null or empty text has no ids; repeated rows are encoded alike.  ``decoded`` is made from
+    the ids alone, in the same pass, which saves sending them to a second Python process.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
         for batch in batches:
-            for start, stop in slices(text_bytes(batch.column(1))[1], 4_000_000):
+            for start, stop in slices(text_bytes(batch.column(1))[1], _SLICE):
                 texts = batch.column(1).slice(start, stop - start).fill_null("").to_pylist()
-                ids = [x.astype("<u4").tobytes() for x in encoder.encode(texts)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), pa.array(ids, pa.binary())],
-                                                 ["doc_id", "token_ids"])
+                ids = pa.array([x.astype("<u4").tobytes() for x in encoder.encode(texts)], pa.binary())
+                columns = {"doc_id": batch.column(0).slice(start, stop - start), "token_ids": ids}
+                yield pa.RecordBatch.from_pydict(columns | ({"decoded": _decode(ids, vocabulary)} if decode else {}))
 
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return source.mapInArrow(encode, "doc_id long, token_ids binary")
+    return source.mapInArrow(encode, "doc_id long, token_ids binary" + (", decoded binary" if decode else ""))
+
+
+def _decode(token_ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    token = vocabulary.tokens.__getitem__
+    return pa.array([b"".join(map(token, np.frombuffer(x.as_py(), "<u4").tolist())) for x in token_ids], pa.binary())
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id, token_ids`` with the bytes that the ids stand for, as ``decoded``."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = vocabulary.tokens.__getitem__
         for batch in batches:
             for k in range(0, len(batch), 500):
                 part = batch.slice(k, 500)
-                ids = (np.frombuffer(x.as_py(), "<u4").tolist() for x in part.column(1))
-                decoded = pa.array([b"".join(map(token, x)) for x in ids], pa.binary())
-                yield pa.RecordBatch.from_arrays([*part.columns, decoded], ["doc_id", "token_ids", "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, _decode(part.column(1), vocabulary)], ["doc_id", "token_ids", "decoded"])
 
     return encoded.select("doc_id", "token_ids").mapInArrow(decode, "doc_id long, token_ids binary, decoded binary")
