@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +38,28 @@ def free_name(df: DataFrame, base: str) -> str:
     while base.lower() in taken:
         base += "_"
     return base
+
+
+def broadcast_in_turns(packed: DataFrame, most_bytes: int) -> Iterator[Broadcast]:
+    """The rows of ``packed``, all of binary columns, as Arrow tables of at most ``most_bytes`` each, or one larger row.
+
+    ``packed`` must be a written table.  Only one turn is held at a time: finish the work
+    with a broadcast table before asking for the next.
+    """
+    numbered = packed.select("*", F.monotonically_increasing_id().alias(free_name(packed, "_row")))
+    row = numbered.columns[-1]
+    sizes = numbered.select(row, sum((F.octet_length(c) for c in packed.columns), F.lit(0)).alias("size")).orderBy(row).collect()
+    turns: list[list[int]] = []
+    held = 0
+    for number, size in sizes:
+        if not turns or held + size > most_bytes:
+            turns.append([number, number])
+            held = 0
+        turns[-1][1] = number
+        held += size
+    for low, high in turns:
+        shared = packed.sparkSession.sparkContext.broadcast(numbered.where(F.col(row).between(low, high)).drop(row).toArrow())
+        try:
+            yield shared
+        finally:
+            shared.destroy()

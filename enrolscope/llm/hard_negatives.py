@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from enrolscope.llm.vectors import inner_products, usable_vector
+from enrolscope.llm.common import broadcast_in_turns
+from enrolscope.llm.vectors import inner_products, quantised, usable_vector
 from enrolscope.session import TableSpool
 
 _LEAST, _MOST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
@@ -45,16 +46,6 @@ class MiningRules:
     block_rows: int = 32_768
 
 
-def _by_length(batch: pa.RecordBatch, column: int, scale: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows whose vectors have equal length, and these vectors quantised."""
-    lists = batch.column(column)
-    lengths, values = np.diff(lists.offsets.to_numpy()), lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    starts = np.cumsum(lengths) - lengths
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        yield rows, np.floor(values[starts[rows][:, None] + np.arange(length)] * scale)
-
-
 def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     size = np.sqrt((vectors**2).sum(1))
     return vectors / np.maximum(size, 1e-300)[:, None], size
@@ -66,7 +57,7 @@ def _assign(pivots: list[list[float]], scale: float):
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             length, nearest = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-            for rows, vectors in _by_length(batch, 2, scale):
+            for rows, vectors in quantised(batch, 2, scale):
                 length[rows] = vectors.shape[1]
                 known = np.array([p for p in pivots if len(p) == vectors.shape[1]])
                 if len(known):
@@ -83,7 +74,7 @@ def _pack(rules: MiningRules):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pivot = batch.column(batch.schema.get_field_index("pivot")).to_numpy()
-            for rows, vectors in _by_length(batch, 2, rules.scale):
+            for rows, vectors in quantised(batch, 2, rules.scale):
                 cuts = np.flatnonzero(np.diff(pivot[rows])) + 1
                 for run in np.split(np.arange(len(rows)), cuts):
                     for k in range(0, len(run), rules.cluster_anchors):
@@ -160,7 +151,7 @@ def _search(shared, k: int, same_label: bool, rules: MiningRules):
         def walk(block: list[pa.RecordBatch]) -> None:
             rows = pa.Table.from_batches(block).combine_chunks().to_batches()[0]
             ids, labels = (rows.column(i).to_numpy() for i in range(2))
-            for own, vectors in _by_length(rows, 2, rules.scale):
+            for own, vectors in quantised(rows, 2, rules.scale):
                 for cluster in clusters:
                     if cluster.vectors.shape[1] == vectors.shape[1]:
                         cluster.walk(ids[own], labels[own], vectors, same_label)
@@ -187,22 +178,11 @@ def _best(candidates: DataFrame, anchors: DataFrame, k: int, same_label: bool, r
     order = ["length", "pivot", "vec_id"]
     placed = anchors.mapInArrow(assign, "vec_id long, label long, embedding array<double>, tops array<long>, lows array<long>, "
                                         "length long, pivot long").repartitionByRange(*order).sortWithinPartitions(*order)
-    clusters = spool.save(placed.mapInArrow(_pack(rules), "ids binary, labels binary, vectors binary, tops binary, lows binary").withColumn(
-        "cluster", F.monotonically_increasing_id()), "clusters")
-    sizes = clusters.select("cluster", sum((F.octet_length(c) for c in clusters.columns[:-1]), F.lit(0)).alias("size")).orderBy("cluster").collect()
-    turns, held = [], 0
-    for row in sizes:
-        if not turns or held + row.size > rules.task_bytes:
-            turns.append([row.cluster, row.cluster])
-            held = 0
-        turns[-1][1] = row.cluster
-        held += row.size
+    clusters = spool.save(placed.mapInArrow(_pack(rules), "ids binary, labels binary, vectors binary, tops binary, lows binary"), "clusters")
     results = "anchor_id long, top long, vec_id long, score long"
     found = candidates.sparkSession.createDataFrame([], results)
-    for low, high in turns:
-        shared = candidates.sparkSession.sparkContext.broadcast(clusters.where(F.col("cluster").between(low, high)).drop("cluster").toArrow())
+    for shared in broadcast_in_turns(clusters, rules.task_bytes):
         found = found.unionByName(spool.save(candidates.mapInArrow(_search(shared, k, same_label, rules), results), "found"))
-        shared.destroy()
     best = Window.partitionBy("anchor_id", "top").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 

@@ -6,6 +6,9 @@ added up for all rows at once with AND, XOR and OR.  The sums are again bitmaps;
 through them from the most significant one down narrows the rows to the best k.  Ties at
 the boundary are resolved by the smaller id, and the scores of the chosen rows are then
 computed exactly.
+
+The index stays where it is: queries are broadcast, as many at a time as a task may hold,
+and each task returns the best k rows of its own blocks.
 """
 
 from __future__ import annotations
@@ -15,63 +18,105 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from enrolscope.llm.common import broadcast_in_turns
+from enrolscope.llm.vectors import inner_products, quantised, usable_vector
 from enrolscope.session import TableSpool
 
-#: Quantised components are kept within this range, so that sums fit 64 bits.
-LARGEST = 2**27
-
 
 @dataclass(frozen=True)
 class SearchRules:
-    """``scale`` quantises a component x to floor(scale * x); blocks bound what a task holds."""
+    """``scale`` quantises a component x to floor(scale * x); the others bound what a task holds."""
 
     k: int = 5
     scale: float = 256.0
     block_rows: int = 16_384
-    block_queries: int = 1024
+    task_bytes: int = 32_000_000
     queries_at_once: int = 32
 
 
-def _usable(vector: Column) -> Column:
-    """Whether a vector has no null and no non-finite component."""
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    return F.coalesce(F.forall(vector, finite), F.lit(False)) & (F.size(vector) > 0)
+def whole_numbers(vectors: np.ndarray) -> np.ndarray:
+    """Whole numbers held as doubles, as 64-bit integers, or as Python's where they need more room."""
+    if not vectors.size or np.abs(vectors).max() < 2**62:
+        return vectors.astype(np.int64)
+    return np.array([[int(x) for x in row] for row in vectors], object)
 
 
-def _packer(rules: SearchRules, rows: int):
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Blocks of at most ``rows`` vectors of equal length, quantised."""
+@dataclass
+class Slices:
+    """Bitmaps of a block of rows: ``digits[a]`` of them for attribute ``a``, the lowest digit first.
+
+    They hold each value's distance from the attribute's ``least`` one.
+    """
+
+    ids: np.ndarray
+    least: np.ndarray
+    digits: np.ndarray
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, vectors: np.ndarray) -> Slices:
+        values, words = whole_numbers(vectors), -(-len(ids) // 64)
+        distance = values - values.min(0)
+        digits = np.array([int(d).bit_length() for d in distance.max(0)], np.int64)
+        bits = np.zeros((int(digits.sum()), words * 64), np.uint8)
+        row = 0
+        for column, n in zip(distance.T, digits):
+            for digit in range(n):
+                bits[row, : len(ids)] = (column >> digit) & 1
+                row += 1
+        return cls(ids, vectors.min(0), digits, np.packbits(bits, axis=1, bitorder="little").view(np.uint64))
+
+    def pack(self) -> pa.RecordBatch:
+        parts = {"ids": self.ids, "least": self.least, "digits": self.digits, "bits": self.bits}
+        return pa.RecordBatch.from_arrays([pa.array([v.tobytes()], pa.binary()) for v in parts.values()], list(parts))
+
+    @classmethod
+    def unpack(cls, row: dict) -> Slices:
+        ids, digits = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["digits"], np.int64)
+        return cls(ids, np.frombuffer(row["least"]), digits, np.frombuffer(row["bits"], np.uint64).reshape(-1, -(-len(ids) // 64)))
+
+    def attributes(self) -> list[np.ndarray]:
+        return np.split(self.bits, np.cumsum(self.digits)[:-1])
+
+    def vectors(self, rows: np.ndarray) -> np.ndarray:
+        """The quantised vectors of some rows, put together from their digits."""
+        values = np.zeros((len(rows), len(self.digits)), object)
+        for a, bitmaps in enumerate(self.attributes()):
+            bits = bitmaps[:, rows >> 6] >> (rows & 63).astype(np.uint64) & np.uint64(1)
+            values[:, a] = sum((b.astype(object) << d for d, b in enumerate(bits)), int(self.least[a]))
+        return values.astype(np.float64)
+
+
+def _index(rules: SearchRules):
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks of vectors of equal length; very large ones get blocks of their own."""
         for batch in batches:
-            lengths = np.diff(batch.column(1).offsets.to_numpy())
-            values = np.clip(np.floor(batch.column(1).flatten().to_numpy().astype(np.float64) * rules.scale), -LARGEST, LARGEST)
-            starts = np.cumsum(lengths) - lengths
             ids = batch.column(0).to_numpy()
-            for length in np.unique(lengths):
-                places = np.flatnonzero(lengths == length)
-                for k in range(0, len(places), rows):
-                    own = places[k: k + rows]
-                    own = own[np.argsort(ids[own], kind="stable")]
-                    matrix = values[starts[own][:, None] + np.arange(length)].astype(np.int32)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(length)], pa.int64()), pa.array([ids[own].astype(np.int64).tobytes()], pa.binary()),
-                         pa.array([matrix.tobytes()], pa.binary())], ["length", "ids", "vectors"])
+            for rows, vectors in quantised(batch, 1, rules.scale):
+                large = np.abs(vectors).max(1) >= 2**31
+                for part in (np.flatnonzero(~large), np.flatnonzero(large)):
+                    for k in range(0, len(part), rules.block_rows):
+                        own = part[k: k + rules.block_rows]
+                        own = own[np.argsort(ids[rows[own]], kind="stable")]
+                        yield Slices.of(ids[rows[own]], vectors[own]).pack()
 
-    return pack
+    return index
 
 
-def bit_slices(matrix: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Per attribute, bitmaps of the digits of its distance from the block's least value, and of no row's padding."""
-    rows = len(matrix)
-    words = -(-rows // 64)
-    pad = lambda bits: np.packbits(np.pad(bits, ((0, 0), (0, words * 64 - rows))), axis=1, bitorder="little").view(np.uint64)
-    slices = []
-    for column in (matrix - matrix.min(0)).T:
-        digits = int(column.max()).bit_length()
-        slices.append(pad((column[None, :] >> np.arange(digits)[:, None] & 1).astype(np.uint8)))
-    return slices, pad(np.ones((1, rows), np.uint8))[0]
+def _pack_queries(rules: SearchRules):
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for rows, vectors in quantised(batch, 1, rules.scale):
+                for k in range(0, len(rows), rules.queries_at_once):
+                    own = slice(k, k + rules.queries_at_once)
+                    yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (ids[rows[own]], vectors[own])],
+                                                     ["ids", "vectors"])
+
+    return pack
 
 
 def add_slices(slices: list[np.ndarray], queries: np.ndarray, words: int) -> list[np.ndarray]:
@@ -124,29 +169,41 @@ def best_rows(scores: list[np.ndarray], rows: np.ndarray, k: int) -> tuple[np.nd
     return sure, open_
 
 
-def _search(rules: SearchRules):
-    def search(cell: pa.Table) -> pa.Table:
-        out = []
-        for r in cell.to_pylist():
-            ids, asked = np.frombuffer(r["ids"], np.int64), np.frombuffer(r["query_ids"], np.int64)
-            matrix = np.frombuffer(r["vectors"], np.int32).reshape(len(ids), -1).astype(np.int64)
-            queries = np.frombuffer(r["query_vectors"], np.int32).reshape(len(asked), -1).astype(np.int64)
-            slices, all_rows = bit_slices(matrix)
-            for k in range(0, len(asked), rules.queries_at_once):
-                part, weights = asked[k: k + rules.queries_at_once], queries[k: k + rules.queries_at_once]
-                rows = np.repeat(all_rows[None], len(part), 0)
-                first, last = np.searchsorted(ids, part), np.searchsorted(ids, part, "right")
-                for q, (a, b) in enumerate(zip(first, last)):
-                    for own in range(a, b):
-                        rows[q, own >> 6] &= ~(np.uint64(1) << np.uint64(own & 63))
-                sure, tied = best_rows(add_slices(slices, weights, len(all_rows)), rows, rules.k)
-                for q, one in enumerate(part):
-                    bits = lambda x: np.flatnonzero(np.unpackbits(x[q].view(np.uint8), bitorder="little"))
-                    chosen = bits(sure)
-                    chosen = np.append(chosen, bits(tied)[: rules.k - len(chosen)])
-                    out.append(np.stack([np.full(len(chosen), one), ids[chosen], matrix[chosen] @ weights[q]]))
-        found = np.concatenate(out, 1) if out else np.zeros((3, 0), np.int64)
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
+def _search_block(block: Slices, asked: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+    """Query, row and score of the best ``k`` rows of one block for each query."""
+    n = len(block.ids)
+    every = np.packbits(np.arange(-(-n // 64) * 64) < n, bitorder="little").view(np.uint64)
+    rows = np.repeat(every[None], len(asked), 0)
+    first, last = np.searchsorted(block.ids, asked), np.searchsorted(block.ids, asked, "right")
+    for q, (a, b) in enumerate(zip(first, last)):
+        for own in range(a, b):
+            rows[q, own >> 6] &= ~(np.uint64(1) << np.uint64(own & 63))
+    sure, tied = best_rows(add_slices(block.attributes(), whole_numbers(queries), len(every)), rows, k)
+    found = []
+    for q, one in enumerate(asked):
+        bits = lambda x: np.flatnonzero(np.unpackbits(x[q].view(np.uint8), bitorder="little"))
+        chosen = bits(sure)
+        chosen = np.append(chosen, bits(tied)[: k - len(chosen)])
+        found.append(np.stack([np.full(len(chosen), one), block.ids[chosen],
+                               inner_products(block.vectors(chosen), queries[q: q + 1])[:, 0]]))
+    return np.concatenate(found, 1)
+
+
+def _search(shared, rules: SearchRules):
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = [(np.frombuffer(q["ids"], np.int64), np.frombuffer(q["vectors"])) for q in shared.value.to_pylist()]
+        best = [np.zeros((3, 0), np.int64)] * len(packed)
+        for batch in batches:
+            for row in batch.to_pylist():
+                block = Slices.unpack(row)
+                for i, (asked, queries) in enumerate(packed):
+                    queries = queries.reshape(len(asked), -1)
+                    if queries.shape[1] == len(block.digits):
+                        found = np.concatenate([best[i], _search_block(block, asked, queries, rules.k)], 1)
+                        found = found[:, np.lexsort((found[1], ~found[2], found[0]))]
+                        best[i] = found[:, np.arange(found.shape[1]) - np.searchsorted(found[0], found[0]) < rules.k]
+        for found in best:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
 
     return search
 
@@ -162,23 +219,21 @@ def top_matches(vectors: DataFrame, queries: DataFrame, rules: SearchRules = Sea
     * Vectors that are null, empty, or hold null or non-finite components take no part.
     * Only vectors of the same length are compared.
     * Repeated rows are candidates of their own; a repeated query is answered once.
-    * Quantised components beyond 2**27 count as that.
+    * Components of any size count in full; a returned score beyond 64 bits is an error.
     """
     spool = TableSpool(vectors.sparkSession, "topk")
-    schema = "length long, ids binary, vectors binary"
-
-    def blocks(df: DataFrame, rows: int, name: str) -> DataFrame:
-        usable = df.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-        usable = usable.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
-        usable = usable.dropDuplicates(["vec_id"]) if name == "queries" else usable
-        return spool.save(usable.mapInArrow(_packer(rules, rows), schema).withColumn("block", F.monotonically_increasing_id()), name)
-
-    index = blocks(vectors, rules.block_rows, "index")
-    asked = blocks(queries, rules.block_queries, "queries").select(
-        "length", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
-    # Every block of queries meets every block of the index, each pair in a task of its own.
-    found = index.join(asked, "length").groupBy("block", "query_block").applyInArrow(
-        _search(rules), "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+
+    def usable(df: DataFrame) -> DataFrame:
+        typed = df.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+        return typed.where(F.col("vec_id").isNotNull() & usable_vector(F.col("embedding")))
+
+    index = spool.save(usable(vectors).mapInArrow(_index(rules), "ids binary, least binary, digits binary, bits binary"), "index")
+    asked = usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    asked = spool.save(asked.mapInArrow(_pack_queries(rules), "ids binary, vectors binary"), "queries")
+    results = "query_id long, vec_id long, score long"
+    found = vectors.sparkSession.createDataFrame([], results)
+    for shared in broadcast_in_turns(asked, rules.task_bytes):
+        found = found.unionByName(spool.save(index.mapInArrow(_search(shared, rules), results), "found"))
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= rules.k).select(
         "query_id", "rank", "vec_id", "score")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,16 @@ def usable_vector(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, finite), F.lit(False)) & (F.size(vector) > 0)
 
 
+def quantised(batch: pa.RecordBatch, column: int, scale: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows whose vectors have equal length, and these vectors with every component x as floor(scale * x)."""
+    lists = batch.column(column)
+    lengths, values = np.diff(lists.offsets.to_numpy()), lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    starts = np.cumsum(lengths) - lengths
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, np.floor(values[starts[rows][:, None] + np.arange(length)] * scale)
+
+
 def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """All inner products of the rows of ``a`` and ``b``, whole numbers held as doubles, as 64-bit integers.
 

@@ -63,7 +63,7 @@ def test_search_matches_all_products(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(1000, None), (1001, []), (1002, [None] * 12), (1003, [float("nan")] * 12), (1004, [float("inf")] * 12), (1005, [1.0, 2.0])]
     df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>").repartition(4)
-    found = topk.top_matches(df, df.where("vec_id % 50 = 0"), topk.SearchRules(block_rows=70, block_queries=3)).collect()
+    found = topk.top_matches(df, df.where("vec_id % 50 = 0"), topk.SearchRules(block_rows=70, queries_at_once=3, task_bytes=500)).collect()
     whole = np.floor(vectors.astype(np.float32).astype(float) * 256).astype(int)
     for q in range(0, 400, 50):
         scores = whole @ whole[q]
@@ -71,3 +71,14 @@ def test_search_matches_all_products(spark):
         own = sorted((r for r in found if r.query_id == q), key=lambda r: r.rank)
         assert [(r.rank, r.vec_id, r.score) for r in own] == [(k + 1, i, scores[i]) for k, i in enumerate(best)]
     assert topk.top_matches(df.limit(0), df).count() == 0
+
+
+def test_search_counts_components_of_any_size_in_full(spark):
+    sizes = [600_000.0, 900_000.0, 1e6, -1e6, 3e15, 2.5, 0.0]
+    rows = [(i, [x, 1.0]) for i, x in enumerate(sizes)] + [(100, [1 / 256, 0.5]), (101, [-1 / 256, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = {i: [int(np.floor(256 * x)) for x in v] for i, v in rows}
+    for q in (100, 101):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:5]
+        found = sorted((r.rank, r.vec_id, r.score) for r in topk.top_matches(df, df.where(f"vec_id = {q}")).collect())
+        assert found == [(k, i, -s) for k, (s, i) in enumerate(scores, 1)]
