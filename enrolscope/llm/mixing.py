@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from enrolscope.llm.common import WORD_PATTERN, whole_text
+from enrolscope.llm.common import WORD_PATTERN, free_name, whole_text
 from enrolscope.session import TableSpool
 
 
@@ -128,8 +128,9 @@ def mix(sizes: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
 def mix_documents(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as the mix takes it, with its own columns."""
     sizes = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"))
-    times = mix(sizes, plan).where("times > 0").groupBy(
-        F.col("doc_id").alias("_mix_id"), _queue(F.col("source")).alias("_mix_queue")).agg(F.max("times").alias("_mix_times"))
-    same = docs["doc_id"].eqNullSafe(F.col("_mix_id")) & (_queue(docs["source"]) == F.col("_mix_queue"))
-    return docs.where(docs["text"].rlike(WORD_PATTERN)).join(times, same).withColumn(
-        "_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_times").cast("int")))).select(*docs.columns)
+    mix_id, queue, times, copy = (free_name(docs, n) for n in ("_mix_id", "_mix_queue", "_mix_times", "_mix_copy"))
+    taken = mix(sizes, plan).where("times > 0").groupBy(
+        F.col("doc_id").alias(mix_id), _queue(F.col("source")).alias(queue)).agg(F.max("times").alias(times))
+    same = docs["doc_id"].eqNullSafe(F.col(mix_id)) & (_queue(docs["source"]) == F.col(queue))
+    return docs.where(docs["text"].rlike(WORD_PATTERN)).join(taken, same).withColumn(
+        copy, F.explode(F.sequence(F.lit(1), F.col(times).cast("int")))).select(*docs.columns)

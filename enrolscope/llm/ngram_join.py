@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrolscope.operators.components import connected_components
+from enrolscope.llm.common import free_name
 from enrolscope.llm.texthash import ngram_hashes, random_odd, scrambled, slices, text_bytes, word_hashes
+from enrolscope.operators.components import connected_components
 from enrolscope.operators.joins import bounded_broadcast
 from enrolscope.session import TableSpool
 
@@ -189,6 +190,7 @@ def drop_near_duplicates(docs: DataFrame, rules: JoinRules = JoinRules()) -> Dat
 
     Rows that repeat a ``doc_id`` stay or go together.
     """
-    gone = ngram_classes(docs, rules).where("class_id <> doc_id").select(F.col("doc_id").alias("_gone")).distinct()
+    name = free_name(docs, "_gone")
+    gone = ngram_classes(docs, rules).where("class_id <> doc_id").select(F.col("doc_id").alias(name)).distinct()
     gone = bounded_broadcast(TableSpool(docs.sparkSession, "near-duplicates").save(gone))
-    return docs.join(gone, docs["doc_id"] == F.col("_gone"), "left_anti")
+    return docs.join(gone, docs["doc_id"] == F.col(name), "left_anti")

@@ -96,7 +96,7 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def digest_tokens(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` after encoding and decoding."""
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary)
+    decoded = bpe.encode_documents(docs, vocabulary, decode=True)
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

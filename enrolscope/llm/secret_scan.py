@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrolscope.llm.common import free_name
 from enrolscope.session import TableSpool
 
 _KEY = r"[A-Za-z0-9+/_\-]"
@@ -128,11 +129,12 @@ def remove_secrets(docs: DataFrame, findings: DataFrame | None = None, rules: Se
     ``doc_id`` is known by the hash of its text.
     """
     key = F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256))
-    found = scan_secrets(docs.select(key.alias("doc_id"), "text"), findings, rules).groupBy(F.col("doc_id").alias("_found_in")).agg(
-        F.sort_array(F.collect_set("secret"), asc=False).alias("_secrets"))
+    found_in, secrets = free_name(docs, "_found_in"), free_name(docs, "_secrets")
+    found = scan_secrets(docs.select(key.alias("doc_id"), "text"), findings, rules).groupBy(F.col("doc_id").alias(found_in)).agg(
+        F.sort_array(F.collect_set("secret"), asc=False).alias(secrets))
     suspect = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
-    cleaned = F.aggregate(F.coalesce("_secrets", F.array().cast("array<string>")), F.col("text"),
+    cleaned = F.aggregate(F.coalesce(secrets, F.array().cast("array<string>")), F.col("text"),
                           lambda text, secret: F.replace(text, secret, F.lit(rules.replacement)))
     columns = [cleaned.alias(c) if c == "text" else F.col(c) for c in docs.columns]
-    joined = docs.where(suspect).join(found, key == F.col("_found_in"), "left").select(*columns)
+    joined = docs.where(suspect).join(found, key == F.col(found_in), "left").select(*columns)
     return docs.where(~suspect).unionByName(joined)

@@ -190,6 +190,8 @@ def test_tokens_equal_a_reference_encoder(spark, odd_docs):
                        for _, t in docs.collect())
     assert Counter((tuple(np.frombuffer(r.token_ids, "<u4").tolist()), hashlib.sha256(r.decoded).hexdigest())
                    for r in encoded) == expected
+    at_once = bpe.encode_documents(docs, vocabulary, decode=True).collect()
+    assert sorted(map(str, at_once)) == sorted(map(str, encoded))
 
 
 def test_secrets_are_removed(spark, odd_docs):
