@@ -20,13 +20,12 @@ ROLLUP_KEYS = ["fact", "month", "state", "district_clean", "area_type"]
 ROLLUP_COLUMNS = ROLLUP_KEYS + ["lines", "first_date", "last_date", "band_0_5", "band_5_17", "band_adult"]
 
 
-def _bands(prepared: DataFrame, fact: str) -> DataFrame:
+def with_bands(lines: DataFrame, fact: str) -> DataFrame:
+    """Lines of one fact with ``fact`` and its measures under the names that all facts share."""
     spec = FACTS[fact]
-    young = F.col(spec.band_0_5) if spec.band_0_5 else F.lit(None).cast("bigint")
-    return prepared.select(
-        F.lit(fact).alias("fact"), "month", "state", "district_clean", "area_type", "date",
-        young.alias("band_0_5"), F.col(spec.band_5_17).alias("band_5_17"), F.col(spec.band_adult).alias("band_adult"),
-    )
+    bands = {"band_0_5": spec.band_0_5, "band_5_17": spec.band_5_17, "band_adult": spec.band_adult}
+    return lines.select(F.lit(fact).alias("fact"), *[c for c in lines.columns if c not in spec.measures], *[
+        (F.col(measure) if measure else F.lit(None).cast("bigint")).alias(band) for band, measure in bands.items()])
 
 
 def aggregate_bands(banded: DataFrame) -> DataFrame:
@@ -49,7 +48,9 @@ def aggregate_bands(banded: DataFrame) -> DataFrame:
 
 def banded_facts(prepared: dict[str, DataFrame]) -> DataFrame:
     """All prepared facts in one layout: ``band_0_5, band_5_17, band_adult``."""
-    return reduce(DataFrame.unionByName, [_bands(df, fact) for fact, df in prepared.items()])
+    return reduce(DataFrame.unionByName, [
+        with_bands(df, fact).select("fact", "month", "state", "district_clean", "area_type", "date", "band_0_5", "band_5_17", "band_adult")
+        for fact, df in prepared.items()])
 
 
 def district_month_rollup(prepared: dict[str, DataFrame]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from enrolscope.functions.cleaning import canonical_state, district_key
 from enrolscope.operators import area, audit, capacity, coverage, demand, directory, forecast, prepare, segmentation, views
+from enrolscope.operators.fact_table import write_by_month
 from enrolscope.plans.data import ServiceData
 from enrolscope.session import scratch_path, work_dir
 from enrolscope.sources import extracts
@@ -45,15 +46,15 @@ def build_pincode_area_map(spark: SparkSession, folder: str, out_dir: str | None
 
 
 def prepare_enrolment_facts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    return _written(ServiceData(spark, folder).prepared("enrolment"), "prepared-enrolment", out_dir)
+    return write_by_month(ServiceData(spark, folder).prepared("enrolment"), out_dir or scratch_path(spark, "prepared-enrolment"))
 
 
 def prepare_demographic_facts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    return _written(ServiceData(spark, folder).prepared("demographic"), "prepared-demographic", out_dir)
+    return write_by_month(ServiceData(spark, folder).prepared("demographic"), out_dir or scratch_path(spark, "prepared-demographic"))
 
 
 def prepare_biometric_facts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    return _written(ServiceData(spark, folder).prepared("biometric"), "prepared-biometric", out_dir)
+    return write_by_month(ServiceData(spark, folder).prepared("biometric"), out_dir or scratch_path(spark, "prepared-biometric"))
 
 
 def prepare_centre_zones(spark: SparkSession, folder: str) -> DataFrame:

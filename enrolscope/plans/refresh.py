@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from enrolscope.operators import area, capacity, coverage, demand, prepare, segmentation, views
+from enrolscope.operators.fact_table import write_by_month
 from enrolscope.operators.rollup import district_month_rollup
 from enrolscope.plans.data import ServiceData
 from enrolscope.plans.forecast_job import DemandModelRun
@@ -33,7 +34,10 @@ def refresh_dashboard_tables(spark: SparkSession, inputs, out_dir: str | None =
         return spark.read.parquet(path)
 
     save("pincode_area_map", data.area_map)
-    prepared = {fact: save(f"prepared_{fact}", data.prepared(fact)) for fact in FACTS}
+    prepared = {}
+    for fact in FACTS:
+        written.append((f"prepared_{fact}", f"{out}/prepared_{fact}"))
+        prepared[fact] = write_by_month(data.prepared(fact), written[-1][1])
     save("cleaning_rejects", prepare.cleaning_rejects(data.raw_facts()))
     zones = save("centre_zones", data.zones)
     rollup = save("district_month_rollup", district_month_rollup(prepared))

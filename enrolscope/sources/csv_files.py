@@ -17,28 +17,46 @@ from pyspark.sql import types as T
 #: Columns that a file says about itself when its header lacks them.
 FILE_COLUMNS = {"source_file": "_metadata.file_name", "received_at": "_metadata.file_modification_time"}
 
+#: In a folder, only files with this ending are data.
+CSV_FILES = {"pathGlobFilter": "*.csv"}
 
-def files_by_header(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
-    """The CSV files under ``path`` by header line; one row per file reaches the driver."""
-    lines = spark.read.text(path).select(
+#: Values as they stand between the commas: white space stays, quotes inside are doubled.
+CSV_FORMAT = {"encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def files_by_header(spark: SparkSession, path: str | list[str]) -> dict[tuple[tuple[str, ...], bool], list[str]]:
+    """The CSV files under ``path`` by the column names of their header, and whether lines end in a plain line feed.
+
+    One row per file reaches the driver.
+    """
+    lines = spark.read.options(**(CSV_FILES if isinstance(path, str) else {}), lineSep="\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("line"), "value")
-    # Within the split that starts a file, lines keep file order.
-    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
-    groups: dict[str, list[str]] = {}
+    # Within the split that starts a file, lines keep file order.  Blank lines before the header do not count.
+    first = lines.where(F.col("start") == 0).where(F.trim(F.col("value"), F.lit("\ufeff\r")) != "").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    groups: dict[tuple[tuple[str, ...], bool], list[str]] = {}
     for row in first.orderBy("file").collect():
-        groups.setdefault(row.header.lstrip("\ufeff"), []).append(row.file)
+        if row.header.count('"') % 2:
+            raise ValueError(f"the header of {row.file} has a line break within quotes")
+        names = next(csv.reader([row.header.strip("\ufeff\r")]))
+        groups.setdefault((tuple(names), not row.header.endswith("\r")), []).append(row.file)
     return groups
 
 
-def read_csv_by_header(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, path: str | list[str], schema: T.StructType, line_breaks: bool = True) -> DataFrame:
     """Lines of all CSV files under ``path``, bound to ``schema`` by header names.
 
-    The first line of each file is its header, with any number of columns.  A field absent
-    from it is null for that file's lines, but ``source_file`` and ``received_at`` then
-    come from the file's name and time.  Header names not in ``schema`` are ignored.
-    Values are read as text and converted as ``conform_by_name`` does.  A path without
-    any CSV line is an error.
+    ``path`` is a folder, of which only files ending in ``.csv`` are read, or a list of
+    files.  The first line of each file is its header, with any number of columns.  A field
+    absent from it is null for that file's lines, but ``source_file`` and ``received_at``
+    then come from the file's name and time.  Header names not in ``schema`` are ignored.
+    Text stays as it is, with its white space, quotes and line breaks, but empty text is
+    null.  In files whose lines end in a carriage return and a line feed, such a pair within
+    quotes becomes a line feed.  Numbers are converted as ``conform_by_name`` does.  A path
+    without any CSV line is an error.
+
+    Each file is read by one task, as quoted text may hold line breaks.  Where none does,
+    ``line_breaks=False`` lets Spark split large files.
     """
     from enrolscope.sources.extracts import conform_by_name
 
@@ -46,11 +64,12 @@ def read_csv_by_header(spark: SparkSession, path: str | list[str], schema: T.Str
     if not groups:
         raise FileNotFoundError(f"no CSV files with a header line under {path}")
     parts = []
-    for header, files in groups.items():
-        names = next(csv.reader([header]))
+    for (names, plain), files in groups.items():
         cells = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
-        lines = spark.read.schema(cells).option("header", True).option("mode", "PERMISSIVE").csv(files)
-        known = {name: F.col(f"_c{i}") for i, name in reversed(list(enumerate(names)))}
+        reader = spark.read.schema(cells).options(**CSV_FORMAT, header="true", multiLine=str(line_breaks).lower())
+        # Told the line's end, Spark leaves other line breaks within quotes as they are.
+        lines = (reader.option("lineSep", "\n") if plain else reader).csv(files)
+        known = {name: F.nullif(F.col(f"_c{i}"), F.lit("")) for i, name in reversed(list(enumerate(names)))}
         own = {name: F.col(source) for name, source in FILE_COLUMNS.items()}
         bound = {**own, **known}
         parts.append(conform_by_name(

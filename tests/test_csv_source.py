@@ -73,3 +73,19 @@ def test_exported_quotes_and_line_breaks(spark, tmp_path):
     assert sorted(read_exported_csv(spark, str(tmp_path / "out"), df.schema).collect()) == sorted(df.collect())
     cells = [row for f in (tmp_path / "out").glob("*.csv") for row in csv.reader(f.open(newline="", encoding="utf-8"))]
     assert ['say "a, b"', "1"] in cells and ["two\nlines", "2"] in cells
+
+
+def test_quotes_line_breaks_and_other_files(spark, tmp_path):
+    # Made-up extract lines; the folder also holds a file that is no CSV.
+    rows = [["01-03-2025", 'North "A" Goa', "403506"], ["02-03-2025", "South\nGoa", ""], ["03-03-2025", "  Goa ", "x,y"]]
+    with (tmp_path / "a.csv").open("w", newline="", encoding="utf-8") as out:
+        csv.writer(out, quoting=csv.QUOTE_ALL).writerows([["date", "district", "pincode"], *rows])
+    (tmp_path / "README.txt").write_text("date,district\nnot,data\n")
+    got = read_csv_by_header(spark, str(tmp_path), extract_schema(BIOMETRIC)).select("date", "district", "pincode")
+    assert sorted(map(list, got.collect())) == [[d, n, p or None] for d, n, p in rows]
+
+
+def test_headers_follow_the_rules_of_values(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes('\ufeff\r\n"date","say ""x""","district"\r\n1,2,3\r\n'.encode())
+    row, = read_csv_by_header(spark, str(tmp_path), extract_schema(BIOMETRIC)).collect()
+    assert (row.date, row.district) == ("1", "3")

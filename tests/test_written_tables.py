@@ -11,4 +11,4 @@ def test_table_is_written(spark, smallest, tmp_path, name):
     out = str(tmp_path / name)
     returned = getattr(catalog, name)(spark, smallest, out_dir=out)
     assert returned.count() > 0
-    assert normalized(returned.collect()) == normalized(spark.read.parquet(out).collect())
+    assert normalized(returned.collect()) == normalized(spark.read.parquet(out).select(*returned.columns).collect())
