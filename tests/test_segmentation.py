@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from enrolscope.operators import segmentation as seg
 from enrolscope.operators.components import connected_components
+from enrolscope.operators.kmeans import best_kmeans
 from enrolscope.operators.ward import merge_inside, ward_points
 from enrolscope.session import TableSpool
 
@@ -168,6 +169,25 @@ def test_kmeans_is_a_fixed_point(spark):
     assert len(set(labels)) == 5
 
 
+def test_kmeans_reads_the_points_once_a_round_and_ends(spark):
+    rng = np.random.default_rng(21)
+    points = _scaled(spark, rng.normal(size=(60, 3)))
+    cost = {}
+    for runs in (1, 10):
+        labelled = best_kmeans(points, seg.ZCOLS, seg.KEY, 5, runs, 42)
+        again = best_kmeans(points.repartition(5), seg.ZCOLS, seg.KEY, 5, runs, 42)
+        assert sorted(map(str, labelled.collect())) == sorted(map(str, again.collect()))
+        rows = np.array([[r[c] for c in seg.ZCOLS] + [r.cluster] for r in labelled.collect()])
+        cost[runs] = sum(((own - own.mean(0)) ** 2).sum() for c in range(5) for own in [rows[rows[:, 3] == c, :3]])
+    assert cost[10] <= cost[1] + 1e-9
+
+
+def test_kmeans_of_few_or_no_points(spark):
+    same = _scaled(spark, np.array([[1, 1, 1], [1, 1, 1], [2, 2, 2]], dtype=float))
+    assert sorted(r.cluster_kmeans for r in seg.cluster_kmeans(same).collect()) == [0, 0, 1]
+    assert seg.cluster_kmeans(same.limit(0)).count() == 0
+
+
 def test_bisecting_recovers_planted_groups(spark):
     rng = np.random.default_rng(5)
     centres = [[0, 0, 0], [10, 0, 0], [0, 10, 0], [0, 0, 10], [10, 10, 10]]
