@@ -380,12 +380,10 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_result_csv(spark: SparkSession, folder: str, name: str = "district_ratios",
-                      out_dir: str | None = None) -> DataFrame:
-    """Write one browsable table as CSV and return it as read back from the files."""
-    from enrolscope.session import scratch_path
-
+                      out_file: str | None = None) -> DataFrame:
+    """Write one browsable table as a CSV file and return it as read back."""
     table = browsable_table(spark, folder, name)
-    out = out_dir or scratch_path(spark, f"export-{name}")
+    out = out_file or f"{scratch_path(spark, f'export-{name}')}.csv"
     views.export_csv(table, out)
     return views.read_exported_csv(spark, out, table.schema)
 

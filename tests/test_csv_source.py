@@ -71,8 +71,16 @@ def test_exported_quotes_and_line_breaks(spark, tmp_path):
     df = spark.createDataFrame([('say "a, b"', 1), ("two\nlines", 2)], "name string, n long")
     export_csv(df, str(tmp_path / "out"))
     assert sorted(read_exported_csv(spark, str(tmp_path / "out"), df.schema).collect()) == sorted(df.collect())
-    cells = [row for f in (tmp_path / "out").glob("*.csv") for row in csv.reader(f.open(newline="", encoding="utf-8"))]
-    assert ['say "a, b"', "1"] in cells and ["two\nlines", "2"] in cells
+    with (tmp_path / "out").open(newline="", encoding="utf-8") as written:
+        assert list(csv.reader(written)) == [["name", "n"], ['say "a, b"', "1"], ["two\nlines", "2"]]
+
+
+def test_export_is_one_file_in_order(spark, tmp_path):
+    path = tmp_path / "numbers, all.csv"
+    for n in (1000, 0):
+        export_csv(spark.range(n, numPartitions=7).selectExpr("id", "concat(' ', id % 3) AS `a \"b\"`").orderBy("id"), str(path))
+        with path.open(newline="", encoding="utf-8") as written:
+            assert list(csv.reader(written)) == [["id", 'a "b"'], *[[str(i), f" {i % 3}"] for i in range(n)]]
 
 
 def test_quotes_line_breaks_and_other_files(spark, tmp_path):
