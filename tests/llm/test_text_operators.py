@@ -206,13 +206,24 @@ def test_secrets_are_removed(spark, odd_docs):
     assert secret_scan.scan_secrets(_empty(spark)).count() == 0
 
 
-def test_findings_of_one_label_leave_harmless_strings(spark):
-    # Made-up card numbers and credential, for this test only.
-    cards = [(i, f"card {4 * 10**15 + i * 7919} paid") for i in range(9)]
-    key = hashlib.sha256(b"one").hexdigest()[:24]
-    clean = lambda rows: {r.doc_id: r.text for r in secret_scan.remove_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert clean(cards) == dict(cards)
-    assert clean([(1, f'token = "{key}" after')]) == {1: 'token = "[secret removed]" after'}
+def test_secrets_of_any_length_and_signs(spark):
+    # Made-up credentials and texts, for this test only.
+    texts = {'login with password = "hunter2!" please': 'login with password = "[secret removed]" please', "pwd=Winter2024?\nnext": "pwd=[secret removed]\nnext",
+             "The password: required for all users.": None, "token: string, the name of the user": None, "Her secret = cake, she said": None,
+             "commit 3f786850e387550fdab836ed7e6dc881de23001b fixed it": None, "see data/report/table-12 and order 4929963689861572": None}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = {r.doc_id: r.text for r in secret_scan.remove_secrets(docs).collect()}
+    assert cleaned == {i: after or before for i, (before, after) in enumerate(texts.items())}
+
+
+def test_secret_filter_on_held_out_findings(spark):
+    rules = secret_scan.SecretRules()
+    model = secret_scan.train_secret_filter(secret_scan.planted_findings(spark, rules.planted, rules.seed), rules)
+    judged = model.transform(secret_scan.candidate_features(secret_scan.planted_findings(spark, 3000, 99)))
+    counts = Counter((r.label, int(r.prediction)) for r in judged.select("label", "prediction").collect())
+    assert counts[1, 1] > 0.97 * 1500 and counts[0, 0] > 0.97 * 1500
+    with pytest.raises(ValueError):
+        secret_scan.train_secret_filter(secret_scan.planted_findings(spark, 100, 1).where("label = 0"), rules)
 
 
 def test_secrets_are_removed_without_doc_id(spark):
