@@ -64,8 +64,11 @@ class SecretRules:
 
 
 def may_hold_secrets(text: Column) -> Column:
-    """A quick test that holds for every text with a candidate."""
-    return text.rlike(f"{NAMED}|{KEY_RUN}")
+    """A quick test that holds for every text with a candidate.
+
+    It looks for the sign that assigns first, which is rarer than the letters of a name.
+    """
+    return text.rlike(KEY_RUN) | text.rlike(f"[:=](?<={NAMED})")
 
 
 def find_candidates(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:

@@ -83,11 +83,13 @@ class Slices:
 
     def vectors(self, rows: np.ndarray) -> np.ndarray:
         """The quantised vectors of some rows, put together from their digits."""
-        values = np.zeros((len(rows), len(self.digits)), object)
-        for a, bitmaps in enumerate(self.attributes()):
-            bits = bitmaps[:, rows >> 6] >> (rows & 63).astype(np.uint64) & np.uint64(1)
-            values[:, a] = sum((b.astype(object) << d for d, b in enumerate(bits)), int(self.least[a]))
-        return values.astype(np.float64)
+        number = np.int64 if self.digits.max() < 62 and np.abs(self.least).max() < 2**61 else object
+        values = np.array([[int(x)] * len(rows) for x in self.least], number).reshape(len(self.least), len(rows))
+        bits = self.bits[:, rows >> 6] >> (rows & 63).astype(np.uint64) & np.uint64(1)
+        attribute = np.repeat(np.arange(len(self.digits)), self.digits)
+        digit = np.arange(len(bits)) - np.repeat(np.cumsum(self.digits) - self.digits, self.digits)
+        np.add.at(values, attribute, bits.astype(np.int64).astype(number) << digit.astype(number)[:, None])
+        return values.T.astype(np.float64)
 
 
 def _index(rules: SearchRules):
@@ -179,14 +181,15 @@ def _search_block(block: Slices, asked: np.ndarray, queries: np.ndarray, k: int)
         for own in range(a, b):
             rows[q, own >> 6] &= ~(np.uint64(1) << np.uint64(own & 63))
     sure, tied = best_rows(add_slices(block.attributes(), whole_numbers(queries), len(every)), rows, k)
-    found = []
-    for q, one in enumerate(asked):
+    chosen = []
+    for q in range(len(asked)):
         bits = lambda x: np.flatnonzero(np.unpackbits(x[q].view(np.uint8), bitorder="little"))
-        chosen = bits(sure)
-        chosen = np.append(chosen, bits(tied)[: k - len(chosen)])
-        found.append(np.stack([np.full(len(chosen), one), block.ids[chosen],
-                               inner_products(block.vectors(chosen), queries[q: q + 1])[:, 0]]))
-    return np.concatenate(found, 1)
+        best = bits(sure)
+        chosen.append(np.append(best, bits(tied)[: k - len(best)]))
+    rows, place = np.unique(np.concatenate(chosen), return_inverse=True)
+    vectors = block.vectors(rows)
+    scores = [inner_products(vectors[own], queries[q: q + 1])[:, 0] for q, own in enumerate(np.split(place, np.cumsum(list(map(len, chosen)))[:-1]))]
+    return np.stack([np.repeat(asked, list(map(len, chosen))), block.ids[np.concatenate(chosen)], np.concatenate(scores)])
 
 
 def _search(shared, rules: SearchRules):
