@@ -92,7 +92,8 @@ def page_blocks(page: str) -> list[Block]:
     articles = 0
 
     def close_block() -> None:
-        nonlocal links
+        nonlocal links, in_link
+        in_link = False
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             _, outside, article = opened[-1] if opened else ("", 0, 0)
@@ -116,7 +117,8 @@ def page_blocks(page: str) -> list[Block]:
         if not name:
             continue
         if name == "a":
-            in_link = not tag[2]
+            # An anchor without an address is a mark in the text.
+            in_link = not tag[2] and "href" in tag[4].lower()
         if name == "br":
             parts.append(" ")
         attributes = tag[4] if not tag[2] else ""

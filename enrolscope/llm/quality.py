@@ -62,6 +62,10 @@ class QualityRules:
         return sorted({w for words in self.common_words.values() for w in words})
 
 
+#: From so many words on, repeated windows are found by whole hashes, which takes longer.
+LONG_TEXT = 10_000
+
+
 def repeated_words(words: Column) -> Column:
     """Number of words inside a three-word window that occurs at least twice."""
 
@@ -78,12 +82,24 @@ def repeated_words(words: Column) -> Column:
 
         return F.size(F.array_distinct(let(F.sort_array(keys), positions)))
 
+    def covered_in_long_text(grams: Column) -> Column:
+        # With many positions too few bits would be left for the hash.
+        keys = F.transform(grams, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+
+        def positions(s: Column) -> Column:
+            same = lambda key, other: F.coalesce(key["h"] == other["h"], F.lit(False))
+            twice = F.filter(s, lambda key, i: same(key, F.get(s, i + 1)) | same(key, F.get(s, i - 1)))
+            return F.flatten(F.transform(twice, lambda key: F.array(key["i"], key["i"] + 1, key["i"] + 2)))
+
+        return F.size(F.array_distinct(let(F.sort_array(keys), positions)))
+
     grams = F.slice(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))),
                     1, F.greatest(F.size(words) - 2, F.lit(0)))
     # Most texts repeat nothing; only the others are sorted.
     counted = lambda g: let(F.size(g).cast("long"), lambda n: let(
         F.floor(F.lit(2.0 ** 62) / n), lambda hashes: covered(g, n, hashes)))
-    repeats = let(grams, lambda g: F.when(F.size(F.array_distinct(g)) == F.size(g), 0).otherwise(counted(g)))
+    repeats = let(grams, lambda g: F.when(F.size(F.array_distinct(g)) == F.size(g), 0).when(
+        F.size(g) > LONG_TEXT, covered_in_long_text(g)).otherwise(counted(g)))
     return F.when(F.size(words) < 4, 0).otherwise(repeats)
 
 

@@ -257,17 +257,20 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     Documents count in order of ``doc_id``.  ``kept`` are the remaining UTF-8 bytes, which
     may end inside a character; ``spans`` the removed ranges, in bytes, in order and apart.
 
+    * Rows without a ``doc_id`` have no place in that order: they stay whole and cause no removal.
     * Null texts are empty.  Texts shorter than the rules' length keep everything.
     * Rows that repeat a ``doc_id`` are one document and give equal results.
     * Whole copies of an earlier text are found by its hash and need no suffix array.
     """
     spool = TableSpool(docs.sparkSession, "repeats")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = rows.where("doc_id is not null")
     span_type = "array<struct<begin: long, end: long>>"
     keys = spool.save(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
                                    F.sha2("text", 256).alias("key")).where(F.col("n_bytes") >= rules.length), "keys")
-    firsts = keys.groupBy("key").agg(F.min("doc_id").alias("first_id"))
-    copies = spool.save(keys.join(firsts, "key").where("doc_id <> first_id").select("doc_id").distinct(), "copies")
+    # Written first: then no task gets all copies of one text, whichever join Spark plans.
+    firsts = spool.save(keys.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1"), "firsts")
+    copies = spool.save(keys.join(bounded_broadcast(firsts), "key").where("doc_id <> first_id").select("doc_id").distinct(), "copies")
     is_copy = bounded_broadcast(copies)
     originals = texts.join(is_copy, "doc_id", "left_anti")
 
@@ -291,7 +294,7 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     cut = originals.join(touched, "doc_id", "left_semi").join(spans, "doc_id").mapInArrow(
         _remove, f"doc_id long, n_bytes long, kept binary, spans {span_type}")
     size = F.octet_length("text").cast("long")
-    whole = originals.join(touched, "doc_id", "left_anti").select(
+    whole = originals.join(touched, "doc_id", "left_anti").unionByName(rows.where("doc_id is null")).select(
         "doc_id", size.alias("n_bytes"), F.col("text").cast("binary").alias("kept"), F.array().cast(span_type).alias("spans"))
     gone = texts.join(is_copy, "doc_id", "left_semi").select(
         "doc_id", size.alias("n_bytes"), F.lit(b"").alias("kept"),

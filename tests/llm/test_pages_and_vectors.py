@@ -29,6 +29,11 @@ def test_a_wrapper_named_after_its_sidebar_keeps_the_article():
     assert html_text.main_text(f"<nav><article><p>{LONG}</p></article></nav><div hidden><main><p>{LONG}</p></main></div>") == ""
 
 
+def test_an_anchor_left_open_does_not_swallow_the_article():
+    for anchor in ("<a name=top>", "<a href='/x'>"):
+        assert html_text.main_text(f"<article>{anchor}<p>{LONG}</p><p>{LONG}</p></article>") == f"{LONG}\n\n{LONG}"
+
+
 def test_extraction_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (2, None, "<article>Hi</article>", "y"), (2, None, "<article>Hi</article>", "y")],
                                   "page_id long, url string, html string, text string")

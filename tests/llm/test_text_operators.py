@@ -58,6 +58,13 @@ def test_quality_counts(spark, odd_docs):
     assert quality.keep_good_documents(_empty(spark)).count() == 0
 
 
+def test_repeated_windows_of_a_long_text(spark):
+    rng = np.random.default_rng(31)
+    words = [f"w{i}" for i in rng.integers(0, 120, quality.LONG_TEXT + 3000)]
+    docs = spark.createDataFrame([(1, " ".join(words), "en")], "doc_id long, text string, lang string")
+    assert quality.judge_quality(docs).first().quality.n_repeat_words == _repeat_words(words)
+
+
 def test_quality_rejects_what_is_unlike_prose(spark):
     rng = np.random.default_rng(1)
     vocabulary = [*quality.COMMON_WORDS["en"], *(f"{a}{b}ing" for a in "bcdfg" for b in "aeiou")]
@@ -152,7 +159,9 @@ def test_repeated_bytes_match_brute_force(spark, odd_docs):
     found = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: bytes(r.kept) for r in found} == expected
     assert all(r.n_bytes - len(r.kept) == sum(s.end - s.begin for s in r.spans) for r in found)
-    assert suffix_dedup.remove_repeats(odd_docs.where("doc_id is not null")).count() == odd_docs.count() - 1
+    assert suffix_dedup.remove_repeats(odd_docs).count() == odd_docs.count()
+    unnamed = spark.createDataFrame([(None, rows[0][1]), (None, rows[0][1])], "doc_id long, text string")
+    assert [r.kept.decode() for r in suffix_dedup.remove_repeats(unnamed).collect()] == [rows[0][1]] * 2
     assert suffix_dedup.remove_repeats(_empty(spark)).count() == 0
 
 
