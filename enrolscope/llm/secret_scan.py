@@ -27,8 +27,9 @@ _KEY = r"[A-Za-z0-9+/_\-]"
 KEY_RUN = rf"(?<!{_KEY})(?=[A-Za-z+/_\-]*+[0-9]){_KEY}{{16,}}+={{0,2}}"
 #: A name that holds a credential, with the sign that assigns to it.
 NAMED = r"(?i:passw(?:or)?d|pwd|secret|token|api[_\-]?key|auth|credential)s?[\"']?\s{0,3}[:=]"
-#: Any value assigned to such a name, without quotes and closing punctuation.
-ASSIGNED_VALUE = rf"(?<={NAMED}\s{{0,3}}[\"']?)[^\s\"'<>,;]{{3,}}[^\s\"'<>,;.)\]}}]"
+#: Any value assigned to such a name, without quotes and closing punctuation.  Most places fail
+#: the first two looks back, which are short.
+ASSIGNED_VALUE = rf"(?<=[:=\s\"'])(?<=[:=]\s{{0,3}}[\"']?)(?<={NAMED}\s{{0,3}}[\"']?)[^\s\"'<>,;]{{3,}}[^\s\"'<>,;.)\]}}]"
 CANDIDATE = rf"{ASSIGNED_VALUE}|{KEY_RUN}"
 
 #: Words that names, paths, examples and placeholders are made of.
