@@ -35,6 +35,21 @@ def folded_name(name: Column) -> Column:
     return F.replace(F.replace(short_a, F.lit("ee"), F.lit("i")), F.lit("oo"), F.lit("u"))
 
 
+def official_names(urban: DataFrame, rural: DataFrame) -> DataFrame:
+    """Every name that the directories give a district, as ``state, district_code, district_name``."""
+    listed = [d.select("stateNameEnglish", "districtCode", "districtNameEnglish").distinct() for d in (urban, rural)]
+    return listed[0].unionByName(listed[1]).select(
+        canonical_state(F.col("stateNameEnglish")).alias("state"), F.col("districtCode").alias("district_code"),
+        F.col("districtNameEnglish").alias("district_name")).where(F.col("state").isNotNull())
+
+
+def sole_owners(names: DataFrame) -> DataFrame:
+    """``state, folded, district_code`` for folded names that belong to one district of their state only."""
+    codes = names.groupBy("state", "folded").agg(
+        F.min("district_code").alias("district_code"), F.max("district_code").alias("last_code"))
+    return codes.where(F.col("district_code") == F.col("last_code")).drop("last_code")
+
+
 def reconciled_district_totals(metrics: DataFrame, urban: DataFrame, rural: DataFrame) -> DataFrame:
     """Service totals per official district, merging spellings that cleaning keeps apart.
 
@@ -42,14 +57,8 @@ def reconciled_district_totals(metrics: DataFrame, urban: DataFrame, rural: Data
     name.  What fits none, or several, is summed per state under a null district, so the
     totals stay whole.
     """
-    listed = [d.select("stateNameEnglish", "districtCode", "districtNameEnglish").distinct() for d in (urban, rural)]
-    names = listed[0].unionByName(listed[1]).select(
-        canonical_state(F.col("stateNameEnglish")).alias("state"), F.col("districtCode").alias("district_code"),
-        F.col("districtNameEnglish").alias("district_name")).where(F.col("state").isNotNull())
-    codes = names.select("state", "district_code", folded_name(F.col("district_name")).alias("folded")).where(
-        F.col("folded") != "").groupBy("state", "folded").agg(
-        F.min("district_code").alias("district_code"), F.max("district_code").alias("last_code"))
-    single = codes.where(F.col("district_code") == F.col("last_code")).drop("last_code")
+    names = official_names(urban, rural)
+    single = sole_owners(names.withColumn("folded", folded_name(F.col("district_name"))).where(F.col("folded") != ""))
     spellings = metrics.select("state", folded_name(F.col("district_clean")).alias("folded"), F.lit(1).alias("spelling"), *TOTALS)
     matched = spellings.join(single, ["state", "folded"], "left").drop("folded")
     both = matched.unionByName(names, allowMissingColumns=True)

@@ -230,3 +230,73 @@ lagged AS (
 feature_rows AS (
     SELECT * FROM lagged WHERE bio_age_17__lag_6 IS NOT NULL
 )
+, official AS (
+    SELECT DISTINCT s.state, d.districtCode AS district_code, d.districtNameEnglish AS district_name
+    FROM (SELECT stateNameEnglish, districtCode, districtNameEnglish FROM urban_local_bodies
+          UNION SELECT stateNameEnglish, districtCode, districtNameEnglish FROM rural_villages) d
+    JOIN state_names s ON s.raw_state = d.stateNameEnglish WHERE s.state IS NOT NULL
+),
+official_districts AS (
+    SELECT state, district_code, min(district_name) AS district_name FROM official GROUP BY state, district_code
+),
+published_centres AS (
+    SELECT coalesce(s.state, 'Tamil Nadu') AS state, d.district_clean,
+           coalesce(CASE WHEN regexp_full_match(p.amount, '[+-]?[0-9]+(\.[0-9]*)?') THEN TRY_CAST(p.amount AS DOUBLE) END, 0.0)
+               AS centre_count
+    FROM (SELECT true AS own, NULL AS raw_state, "District" AS raw_district, "Count" AS amount FROM centre_zones
+          UNION ALL SELECT false, "State", "District", "Count" FROM state_centre_zones) p
+    LEFT JOIN state_names s ON s.raw_state = p.raw_state
+    JOIN district_keys d ON d.raw_district = p.raw_district
+    WHERE (p.own OR s.state IS NOT NULL) AND d.district_clean IS NOT NULL
+),
+resident_lines AS (
+    SELECT s.state, d.district_clean,
+           coalesce(population_0_5, 0) + coalesce(population_5_17, 0) + coalesce(population_18_greater, 0) AS residents
+    FROM (SELECT DISTINCT * FROM district_population) p
+    JOIN state_names s ON s.raw_state = p."State" JOIN district_keys d ON d.raw_district = p."District"
+    WHERE s.state IS NOT NULL AND d.district_clean IS NOT NULL
+),
+place_names AS (
+    SELECT state, district_clean, bool_or(u = 1) AS in_facts, bool_or(u = 2) AS in_centre_lists, bool_or(u = 3) AS in_population
+    FROM (SELECT state, district_clean, 1 AS u FROM prepared UNION SELECT state, district_clean, 2 FROM published_centres
+          UNION SELECT state, district_clean, 3 FROM resident_lines)
+    GROUP BY state, district_clean
+),
+folded_names AS (
+    SELECT *, replace(replace(regexp_replace(regexp_replace(strip_accents(replace(lower(split_part(name, ',', 1)), '&', 'and')),
+                  '[^\p{L}\p{Nd}]', '', 'g'), 'a+', 'a', 'g'), 'ee', 'i'), 'oo', 'u') AS fold
+    FROM (SELECT state, district_code, district_name AS name FROM official
+          UNION ALL SELECT state, NULL, district_clean FROM place_names)
+),
+name_distances AS (
+    SELECT p.state, p.name AS district_clean, o.district_code, min(levenshtein(p.fold, o.fold)) AS distance
+    FROM folded_names p JOIN folded_names o ON o.state = p.state AND o.district_code IS NOT NULL AND o.fold <> ''
+    WHERE p.district_code IS NULL AND p.fold <> '' GROUP BY ALL HAVING distance <= 1
+),
+closest AS (
+    SELECT state, district_clean, min(distance) AS distance, arg_min(district_code, distance) AS district_code
+    FROM name_distances n
+    WHERE distance = (SELECT min(distance) FROM name_distances m WHERE m.state = n.state AND m.district_clean = n.district_clean)
+    GROUP BY state, district_clean HAVING count(*) = 1
+),
+crosswalk AS (
+    SELECT p.*, CASE c.distance WHEN 0 THEN 'equal' WHEN 1 THEN 'near' ELSE 'none' END AS match, c.district_code, o.district_name
+    FROM place_names p LEFT JOIN closest c ON c.state = p.state AND c.district_clean = p.district_clean
+    LEFT JOIN official_districts o ON o.state = c.state AND o.district_code = c.district_code
+),
+scorecard AS (
+    SELECT o.state, o.district_code, o.district_name, r.population, coalesce(m.age_0_5, 0) AS age_0_5,
+           coalesce(m.e, 0) AS total_enrolments, coalesce(m.d, 0) AS total_demographic_updates,
+           coalesce(m.b, 0) AS total_biometric_updates, coalesce(z.centre_count, 0) AS centre_count
+    FROM official_districts o
+    LEFT JOIN (SELECT c.state, c.district_code, CAST(sum(age_0_5) AS BIGINT) AS age_0_5, CAST(sum(total_enrolments) AS BIGINT) AS e,
+                      CAST(sum(total_demographic_updates) AS BIGINT) AS d, CAST(sum(total_biometric_updates) AS BIGINT) AS b
+               FROM service_metrics s JOIN crosswalk c ON c.state = s.state AND c.district_clean = s.district_clean
+               GROUP BY c.state, c.district_code) m ON m.state = o.state AND m.district_code = o.district_code
+    LEFT JOIN (SELECT c.state, c.district_code, CAST(sum(residents) AS BIGINT) AS population
+               FROM resident_lines s JOIN crosswalk c ON c.state = s.state AND c.district_clean = s.district_clean
+               GROUP BY c.state, c.district_code) r ON r.state = o.state AND r.district_code = o.district_code
+    LEFT JOIN (SELECT c.state, c.district_code, max(centre_count) AS centre_count
+               FROM published_centres s JOIN crosswalk c ON c.state = s.state AND c.district_clean = s.district_clean
+               GROUP BY c.state, c.district_code) z ON z.state = o.state AND z.district_code = o.district_code
+)

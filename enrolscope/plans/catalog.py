@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrolscope.functions.cleaning import canonical_state, district_key
-from enrolscope.operators import area, audit, capacity, coverage, demand, directory, forecast, prepare, segmentation, views
+from enrolscope.operators import area, audit, capacity, coverage, crosswalk, demand, directory, forecast, prepare, segmentation, settlement, views
 from enrolscope.operators.fact_table import write_by_month
 from enrolscope.plans.data import ServiceData
 from enrolscope.session import scratch_path, work_dir
 from enrolscope.sources import extracts
+from enrolscope.sources.extracts import ServiceInputs
 
 
 def _written(df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
@@ -417,6 +418,20 @@ def district_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The raw spellings that map to each district key."""
     return audit.district_name_variants(ServiceData(spark, folder).raw_facts())
 
+
+def settled_district_totals(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly district totals with and without lines that a later file delivers again.
+
+    The lines that count are written to ``out_dir``, or to a new folder, under the names of
+    the extracts, so that other analyses can read them in place of the extracts.
+    """
+    delivered = ServiceData(spark, folder).raw_facts()
+    out = ServiceInputs.in_folder(out_dir or scratch_path(spark, "settled-extracts"))
+    for fact, raw in delivered.items():
+        settlement.settled_lines(raw, fact).write.mode("overwrite").parquet(out.fact_path(fact))
+    return settlement.settled_district_totals(delivered, ServiceData(spark, out).raw_facts())
+
+
 # ---------------------------------------------------------------- national planning
 
 
@@ -427,10 +442,7 @@ def state_update_ratios(spark: SparkSession, folder: str) -> DataFrame:
 
 def national_capacity_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Load per centre and lacking centres in all states that publish their centres."""
-    data = ServiceData(spark, folder)
-    zones = capacity.zones_by_state(extracts.read_centre_zones(spark, data.inputs),
-                                    extracts.read_state_centre_zones(spark, data.inputs))
-    return capacity.national_capacity_plan(district_update_ratios(spark, folder), zones)
+    return capacity.national_capacity_plan(district_update_ratios(spark, folder), ServiceData(spark, folder).state_zones)
 
 
 def reconciled_district_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -461,3 +473,45 @@ def next_month_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Biometric demand expected in the month after the data ends, with a backtest."""
     work_dir(spark)
     return forecast.next_month_forecast(district_month_panel(spark, folder).checkpoint(eager=True))
+
+
+# ---------------------------------------------------------------- official districts
+
+
+def district_crosswalk(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The official district of every place name in the extracts, centre lists and population table."""
+    return _written(_crosswalk(ServiceData(spark, folder)), "district-crosswalk", out_dir)
+
+
+def _crosswalk(data: ServiceData) -> DataFrame:
+    population = extracts.read_population(data.spark, data.inputs)
+    return crosswalk.district_crosswalk(data.rollup(), data.state_zones, population, data.official_names)
+
+
+def district_scorecard(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Residents, enrolments, updates and centres of every official district."""
+    data = ServiceData(spark, folder)
+    links = _written(_crosswalk(data), "district-crosswalk", None)
+    card = crosswalk.district_scorecard(links, demand.district_service_metrics(data.rollup()), data.state_zones,
+                                        extracts.read_population(spark, data.inputs), data.official_names)
+    return _written(card, "district-scorecard", out_dir)
+
+
+def plan_new_centres(spark: SparkSession, folder: str, budget: int = 500) -> DataFrame:
+    """Where ``budget`` new centres relieve the most crowded districts first."""
+    return crosswalk.plan_new_centres(district_scorecard(spark, folder), budget)
+
+
+def misplaced_pincodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Service lines whose pincode lies in another district than the one they name."""
+    data = ServiceData(spark, folder)
+    names = data.official_names
+    return crosswalk.misplaced_pincodes(
+        crosswalk.lines_by_pincode(data.raw_facts()).checkpoint(eager=True), extracts.read_urban_directory(spark, data.inputs),
+        extracts.read_rural_directory(spark, data.inputs), names)
+
+
+def demand_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a district's services rose far above all its earlier months."""
+    data = ServiceData(spark, folder)
+    return crosswalk.demand_surges(data.rollup(), data.official_names)

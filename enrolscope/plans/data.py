@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrolscope.operators import prepare, rollup
+from enrolscope.operators import capacity, directory, prepare, rollup
 from enrolscope.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 from enrolscope.sources import extracts
 from enrolscope.session import work_dir
@@ -94,3 +94,16 @@ class ServiceData:
     @cached_property
     def zones(self) -> DataFrame:
         return prepare.prepare_centre_zones(extracts.read_centre_zones(self.spark, self.inputs))
+
+    @cached_property
+    def state_zones(self) -> DataFrame:
+        """Published centre counts of every state that has a list."""
+        return capacity.zones_by_state(extracts.read_centre_zones(self.spark, self.inputs),
+                                       extracts.read_state_centre_zones(self.spark, self.inputs))
+
+    @cached_property
+    def official_names(self) -> DataFrame:
+        """Names of the official districts, read once from the directories for this run."""
+        work_dir(self.spark)
+        return directory.official_names(extracts.read_urban_directory(self.spark, self.inputs),
+                                        extracts.read_rural_directory(self.spark, self.inputs)).checkpoint(eager=True)

@@ -21,7 +21,9 @@ ODD_CASES = ["clean_state_names", "clean_district_names", "build_pincode_area_ma
              "district_update_ratios", "service_kpis", "monthly_service_balance", "exclusion_watchlist",
              "demand_feature_rows", "centre_load", "capacity_pressure", "executive_highlights", "top_centre_load",
              "export_result_csv", "audit_extract_files", "revision_impact", "district_name_variants",
-             "national_capacity_plan", "reconciled_district_totals", "district_penetration", "pincode_service_coverage"]
+             "national_capacity_plan", "reconciled_district_totals", "district_penetration", "pincode_service_coverage",
+             "district_crosswalk", "district_scorecard", "plan_new_centres", "misplaced_pincodes", "demand_surges",
+             "settled_district_totals"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
