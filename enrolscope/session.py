@@ -67,8 +67,8 @@ class TableSpool:
         self.root = scratch_path(spark, name)
         self._n = 0
 
-    def save(self, df, label: str = "t"):
+    def save(self, df, label: str = "t", partition_by: str | None = None):
         path = f"{self.root}/{self._n:05d}-{label}"
         self._n += 1
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path, partitionBy=partition_by)
         return self.spark.read.parquet(path)
