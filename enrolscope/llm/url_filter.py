@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrolscope.llm.common import whole_text
+from enrolscope.llm.common import free_name, whole_text
 from enrolscope.llm.texthash import scrambled
 from enrolscope.session import TableSpool
 
@@ -125,47 +126,63 @@ def _lookup(filters: list, low: int, high: int):
     return look_up
 
 
-def flag_listed(rows: DataFrame, key: list[str], listed: str, sizes: CascadeSizes = CascadeSizes()) -> DataFrame:
-    """``rows`` with the boolean column ``listed`` replaced by the cascade's answer.
+def _hashes(key: list[str]) -> list[Column]:
+    """Two 64-bit hashes of a key; a null part is a value of its own."""
+    parts = [x for c in key for x in (F.isnull(c), F.col(c))]
+    return [F.xxhash64(F.lit(seed), *parts) for seed in (0, 1)]
 
-    ``key`` names the string columns of a row's key, ``listed`` a boolean that depends on
-    the key only.  The cascade is built from the distinct keys of ``rows`` and gives the
-    same answer from the filters alone.  Filters beyond ``task_bytes`` are used in turn,
-    each over the rows of its own shards, so what tasks hold stays bounded.
+
+def flag_listed(rows: DataFrame, key: list[str], listed: DataFrame, sizes: CascadeSizes = CascadeSizes()) -> DataFrame:
+    """``rows`` with a boolean column ``listed``: whether the row's key is in the table ``listed``.
+
+    ``key`` names the columns of a key in both tables.  The cascade is built from the
+    distinct keys of both, so it answers exactly for every row.  Filters beyond
+    ``task_bytes`` are used in turns.  The rows are then written once, dealt by turn, and
+    each turn is finished before the filters of the next are fetched, so the driver and
+    the tasks hold those of one turn only.  A column ``listed`` of ``rows`` is replaced.
     """
     spool = TableSpool(rows.sparkSession, "url-filter")
-    first, second = F.xxhash64(*key), F.xxhash64(F.lit(1), *key)
-    keys = spool.save(rows.select(first.alias("first"), second.alias("second"), F.col(listed).alias("listed")).distinct(), "keys")
+    first, second = _hashes(key)
+    sides = [df.select(first.alias("first"), second.alias("second"), F.lit(on).alias("listed")) for df, on in ((rows, False), (listed, True))]
+    keys = spool.save(sides[0].unionByName(sides[1]).groupBy("first", "second").agg(F.max("listed").alias("listed")), "keys")
     shards = -(-keys.count() // sizes.shard_keys) or 1
     shard = F.pmod(F.col("first"), F.lit(shards))
     cascades = spool.save(keys.withColumn("shard", shard).groupBy("shard").applyInArrow(
         _build, "shard long, level long, probes long, size long, bits binary"), "cascades")
     volume = cascades.agg(F.coalesce(F.sum(F.octet_length("bits")), F.lit(0))).first()[0]
     step = -(-shards // (-(-volume // sizes.task_bytes) or 1))
-    plain = rows.drop(listed)
-    keyed = plain.withColumns({"_first": first, "_second": second}).withColumn("_shard", F.pmod("_first", F.lit(shards)))
-    keyed = keyed.select(*plain.columns, "_shard", "_first", "_second")
+    plain = rows.drop("listed")
     schema = plain.withColumn("listed", F.lit(True)).schema
-    flagged = None
-    for low in range(0, shards, step):
+    in_shard = F.pmod(first, F.lit(shards))
+
+    def look_up(part: DataFrame, low: int) -> DataFrame:
         high = min(low + step, shards)
         filters = cascades.where(F.col("shard").between(low, high - 1)).collect()
-        part = keyed.where(F.col("_shard").between(low, high - 1)).mapInArrow(_lookup(filters, low, high), schema)
-        flagged = part if flagged is None else flagged.unionByName(part)
-    return flagged
+        hashed = part.select(*plain.columns, in_shard.alias("shard of key"), first.alias("first hash"), second.alias("second hash"))
+        return hashed.mapInArrow(_lookup(filters, low, high), schema)
+
+    if step >= shards:
+        return look_up(plain, 0)
+    turn = free_name(plain, "turn")
+    dealt = spool.save(plain.withColumn(turn, F.floor(in_shard / step)), "rows", partition_by=turn)
+    done = [spool.save(look_up(dealt.where(F.col(turn) == low // step), low), "flagged") for low in range(0, shards, step)]
+    return reduce(DataFrame.unionByName, done)
 
 
-def judge_urls(pages: DataFrame, rules: list[UrlRule], sizes: CascadeSizes = CascadeSizes()) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[UrlRule], blocked: DataFrame | None = None,
+               sizes: CascadeSizes = CascadeSizes()) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every row of ``pages`` (``page_id, url``).
 
-    ``rule`` is the longest rule that fits.  The keys listed in the cascade are those of
-    the corpus that the rules block, so a page without a rule is allowed.  A null url, or
-    one without ``://``, has an empty host and path.  Repeated rows are judged alike.
+    ``blocked`` lists further keys to block, as ``host, path``.  Block rules put the
+    corpus keys that they decide on the same list, and the cascade blocks what is
+    listed.  A page that an allow rule decides is taken even if its key is listed.
+    ``rule`` is the longest rule that fits.  A null url, or one without ``://``, has an
+    empty host and path.  Repeated rows are judged alike.
     """
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    ruled = parts.withColumn("_rule", longest_rule(rules, F.col("host"), F.col("path")))
-    rows = ruled.select("page_id", "host", "path", F.col("_rule.site").alias("rule"),
-                        F.coalesce(F.col("_rule.verdict") == "block", F.lit(False)).alias("blocked"))
-    flagged = flag_listed(rows, ["host", "path"], "blocked", sizes)
-    return flagged.select("page_id", "host", "path", "rule",
-                          F.when(F.col("listed"), "block").otherwise("allow").alias("verdict"))
+    ruled = parts.withColumn("decided", longest_rule(rules, F.col("host"), F.col("path")))
+    rows = ruled.select("page_id", "host", "path", F.col("decided.site").alias("rule"), F.col("decided.verdict").alias("ruled"))
+    listed = rows.where(F.col("ruled") == "block").select("host", "path")
+    flagged = flag_listed(rows, ["host", "path"], listed if blocked is None else listed.unionByName(blocked.select("host", "path")), sizes)
+    allowed = F.coalesce(F.col("ruled") == "allow", F.lit(False)) | ~F.col("listed")
+    return flagged.select("page_id", "host", "path", "rule", F.when(allowed, "allow").otherwise("block").alias("verdict"))

@@ -1,6 +1,7 @@
 """Page text, URL rules and vector search on small made-up rows."""
 
 import numpy as np
+import pytest
 
 from enrolscope.llm import html_text, topk, url_filter
 
@@ -54,11 +55,27 @@ def test_url_verdicts(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
-def test_cascade_is_exact_in_many_shards(spark):
-    keys = spark.range(20_000).selectExpr("id", "cast(id as string) AS name", "id % 13 = 0 AS blocked")
-    sizes = url_filter.CascadeSizes(shard_keys=1500, task_bytes=1000)
-    found = url_filter.flag_listed(keys, ["name"], "blocked", sizes)
-    assert found.count() == 20_000 and found.where("listed <> (id % 13 = 0)").count() == 0
+def test_listed_keys_are_blocked_unless_a_rule_allows_them(spark):
+    urls = ["http://a.net/x", "http://a.net/y", "http://a.org/x", "http://a.com/x", "no address"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    blocked = spark.createDataFrame([("a.net", "/x"), ("a.net", "/x"), ("a.org", "/x"), ("gone.net", "/"), (None, "/y")], "host string, path string")
+    rules = [url_filter.UrlRule("allow", "org/"), url_filter.UrlRule("block", "com/")]
+    found = url_filter.judge_urls(pages, rules, blocked).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block", "allow", "allow", "block", "allow"]
+
+
+@pytest.mark.parametrize("task_bytes", [1000, 10**6])
+def test_cascade_answers_exactly_for_every_key(spark, task_bytes):
+    # Both tables hold keys that the other lacks, repeated keys and nulls.
+    keys = spark.range(20_000).selectExpr("id", "nullif(id % 15000, 7) AS turn", "cast(id % 3 as string) AS name", "id AS listed")
+    listed = spark.range(0, 40_000, 13).selectExpr("cast(id % 3 as string) AS name", "nullif(id, 7) AS turn", "id AS extra")
+    listed = listed.unionByName(spark.createDataFrame([("1", None, 0), (None, 1, 0)], "name string, turn long, extra long"))
+    sizes = url_filter.CascadeSizes(shard_keys=1500, task_bytes=task_bytes)
+    found = url_filter.flag_listed(keys, ["name", "turn"], listed, sizes).collect()
+    expected = {(r.name, r.turn) for r in listed.collect()}
+    assert sorted(r.id for r in found) == list(range(20_000))
+    assert all(r.listed == ((r.name, r.turn) in expected) for r in found)
+    assert 1000 < sum(r.listed for r in found) < 3000
 
 
 def test_search_matches_all_products(spark):
