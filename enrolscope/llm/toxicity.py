@@ -44,10 +44,26 @@ _LOWER[ord("A"): ord("Z") + 1] += 32
 _LOWER[[9, 10, 11, 12, 13]] = 32
 
 
-def ngrams_of(data: np.ndarray, offsets: np.ndarray, rules: ToxicityRules) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and bucket of every n-gram of lower-cased bytes, in order."""
-    count = max(len(data) - rules.n + 1, 0)
+def characters_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each character of UTF-8 texts, A-Z lower-cased and white space equal, and the texts' offsets in characters."""
     lower = _LOWER[data].astype(np.uint32)
+    leads = (data & 0xC0) != 0x80
+    if leads.all():
+        return lower, offsets
+    starts = np.flatnonzero(leads)
+    characters = lower[starts]
+    more = np.arange(len(starts))
+    for k in range(1, 4):
+        more = more[starts[more] + k < len(data)]
+        more = more[~leads[starts[more] + k]]
+        characters[more] = characters[more] << np.uint32(6) | data[starts[more] + k] & np.uint32(0x3F)
+    return characters, np.concatenate([[0], np.cumsum(leads)])[offsets]
+
+
+def ngrams_of(data: np.ndarray, offsets: np.ndarray, rules: ToxicityRules) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and bucket of every n-gram of characters, in order."""
+    lower, offsets = characters_of(data, offsets)
+    count = max(len(lower) - rules.n + 1, 0)
     total = np.zeros(count, np.uint32)
     for k, factor in enumerate(random_odd(23, rules.n)):
         total += lower[k: k + count] * np.uint32(factor >> np.uint64(32))
