@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from enrolscope.functions import cleaning
+from enrolscope.operators.prepare import prepare_facts
+from enrolscope.sources.extracts import FACTS, extract_schema
 
 
 def _one(spark, expr, value, dtype="string"):
@@ -72,3 +74,24 @@ def test_safe_ratio_and_geo_name(spark):
     assert [r[0] for r in df.select(cleaning.safe_ratio(F.col("n"), F.col("d"))).collect()] == [0.0, 0.75]
     assert _one(spark, cleaning.state_geo_name, "Jammu And Kashmir") == "Jammu and Kashmir"
     assert _one(spark, cleaning.state_geo_name, "Goa") == "Goa"
+
+
+def test_the_test_for_a_district_key_agrees_with_the_key(spark):
+    names = [None, "", " ", "*", "**", " * ", "* *", "a", "A  b", "\n", "*\n", "*\u00a0", "\u0085", "-", "&", "a ", "\u0130"]
+    rows = spark.createDataFrame([(n,) for n in names], "name string").select(
+        "name", cleaning.district_key(F.col("name")).alias("key"), cleaning.has_district_key(F.col("name")).alias("has")).collect()
+    assert [r.name for r in rows if r.has != (r.key is not None)] == []
+
+
+def test_java_compiles_the_code_of_preparation(spark, tmp_path):
+    """Methods of 8,000 bytes or more are only interpreted, which takes twice as long."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    schema = extract_schema(FACTS["biometric"])
+    session.createDataFrame([("01-03-2025", "Goa", "North Goa", "403001", 1, 2, "a.csv", None)], schema).write.parquet(str(tmp_path / "lines"))
+    lines = session.read.schema(schema).parquet(str(tmp_path / "lines"))
+    area_map = session.createDataFrame([(403001, "Urban")], "pincode bigint, area_type string")
+    plan = prepare_facts(lines, area_map, "biometric")._jdf.queryExecution().executedPlan()
+    stages = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package").codegenStringSeq(plan)
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and max(sizes) < 8000
