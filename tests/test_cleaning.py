@@ -1,6 +1,8 @@
 """Hand-worked cases for the cleaning expressions."""
 
 import datetime as dt
+import itertools
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +97,29 @@ def test_java_compiles_the_code_of_preparation(spark, tmp_path):
     stages = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package").codegenStringSeq(plan)
     sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
     assert sizes and max(sizes) < 8000
+
+
+def test_usual_forms_are_read_without_date_patterns_and_give_the_same(spark):
+    """Date patterns take several times as long as a cast, so only unusual text may need them."""
+    pieces = ["a", "B", " ", "  ", "-", "*", "&", "\t", " ", "ā", "\n", "İ"]
+    names = ["".join(p) for n in (1, 2, 3, 4) for p in itertools.product(pieces, repeat=n)]
+    dates = [f"{d}{sep}{m}{sep}{y}{end}" for d in ("01", "1", "1 ", "30", "31", "٣١") for m in ("02", "2", "12", "13", "00")
+             for y in ("0000", "0999", "2024", "9999", "+202") for sep in "-/" for end in ("", "\n", "T")]
+    codes = ["403524", "000001", "403524\n", "403524.0", "+40352", " 40352"]
+    v = F.col("v")
+    edges = F.regexp_replace(F.lower(v), r"(?U)^\s+|\s+$", "")
+    dashes = F.regexp_replace(F.replace(F.replace(edges, F.lit("&"), F.lit("and")), F.lit("*"), F.lit("")), r"(?U)\s*-\s*", "-")
+    date = F.when(v.rlike("^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"), F.try_to_date(v, "d-M-yyyy"))
+    code = F.when(v.rlike(r"^[+-]?[0-9]+(\.[0-9]*)?$"), F.regexp_extract(v, "^[+-]?[0-9]+", 0).try_cast("bigint"))
+    for texts, got, expected in (
+        (names, cleaning.district_key(v), F.nullif(F.regexp_replace(dashes, r"(?U)\s+", " "), F.lit(""))),
+        (dates, cleaning.parse_service_date(v), date),
+        (dates, cleaning.month_bucket(cleaning.parse_service_date(v)), F.date_format(date, "yyyy-MM")),
+        (codes, cleaning.decimal_code(v), code),
+    ):
+        assert spark.createDataFrame([(t,) for t in texts], "v string").where(~got.eqNullSafe(expected)).collect() == []
+    # With patterns that fail when used, a usual date is still read.
+    usual = spark.createDataFrame([("01-03-2025",)], "v string")
+    with mock.patch.object(F, "try_to_date", lambda c, _: F.raise_error(F.lit("pattern")).cast("date")), \
+            mock.patch.object(F, "date_format", lambda c, _: F.raise_error(F.lit("pattern")).cast("string")):
+        assert usual.select(cleaning.month_bucket(cleaning.parse_service_date(v))).first()[0] == "2025-03"
