@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from enrolscope.sources.csv_files import read_csv_by_header
+from enrolscope.sources.csv_files import files_by_header, read_csv_by_header
 from enrolscope.sources.extracts import BIOMETRIC, ServiceInputs, extract_schema, read_fact_extract
 from enrolscope.operators.views import export_csv, read_exported_csv
 
@@ -97,3 +97,17 @@ def test_headers_follow_the_rules_of_values(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes('\ufeff\r\n"date","say ""x""","district"\r\n1,2,3\r\n'.encode())
     row, = read_csv_by_header(spark, str(tmp_path), extract_schema(BIOMETRIC)).collect()
     assert (row.date, row.district) == ("1", "3")
+
+
+def test_headers_are_found_without_reading_the_lines(spark, tmp_path):
+    files = [str(tmp_path / name) for name in ("a 1%20.csv", "b.csv", "empty.csv")]
+    for file, text in zip(files, ("\n\u0101,b\n1,2\n", "b,a\r\n1,2\r\n", "\n\n")):
+        with open(file, "w", newline="", encoding="utf-8") as out:
+            out.write(text)
+    spark.sparkContext.setJobGroup("headers", "headers")
+    try:
+        groups = files_by_header(spark, files)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert groups == {(("\u0101", "b"), True): files[:1], (("b", "a"), False): files[1:2]}
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
