@@ -123,3 +123,8 @@ def test_usual_forms_are_read_without_date_patterns_and_give_the_same(spark):
     with mock.patch.object(F, "try_to_date", lambda c, _: F.raise_error(F.lit("pattern")).cast("date")), \
             mock.patch.object(F, "date_format", lambda c, _: F.raise_error(F.lit("pattern")).cast("string")):
         assert usual.select(cleaning.month_bucket(cleaning.parse_service_date(v))).first()[0] == "2025-03"
+
+
+def test_a_district_key_is_worked_out_once(spark):
+    keyed = spark.createDataFrame([("Goa",)], "name string").select(cleaning.district_key(F.col("name")).alias("key"))
+    assert keyed._jdf.queryExecution().optimizedPlan().toString().count(r"(?U)\s+") == 1
