Settled extracts: lines are shuffled once

Symptom: settled_district_totals shuffled about sixteen times as many bytes as it read.
Evidence: every line was shuffled once to count its copies in each file, and again to compare the files; over 0.07 GB (10.6 million lines) 1148 MB were shuffled, with 159 CPU seconds and up to 185 MB in a task.
Fix: lines are shuffled by their own columns, so that both steps happen in the same task after one sort. Only districts with over 1 % of all lines in a month, where one line could have too many copies for a task, are still counted by file first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2731 -> 2303 s, shuffle 12.48 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.66 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 872 -> 235 MB; at 6 GB of input CPU 16690 -> 10457 s, shuffle 75.24 -> 33.24 GB, spill 19.47 -> 0.00 GB, read 9.89 -> 9.89 GB, longest task 68 -> 28 s, peak JVM execution memory of a task 1174 -> 268 MB; with hot keys, at 1 GB of input CPU 3220 -> 2412 s, shuffle 12.29 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 872 -> 268 MB.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrolscope.functions.cleaning import measure_total, month_bucket
@@ -13,40 +14,81 @@ from enrolscope.sources.extracts import FACTS, TEXT_FIELDS
 
 _GROUP = ["fact", "month", "state", "district_clean"]
 
+#: A district and month is busy if it has both more lines and a larger share of its fact's lines
+#: than this.  Fewer than 100 can be busy, however much is delivered.
+BUSY_LINES, BUSY_SHARE = 100_000, 0.01
 
-def settled_lines(raw: DataFrame, fact: str) -> DataFrame:
+
+def _place(month: Column) -> Column:
+    return F.concat_ws("|", month, "state", "district_clean")
+
+
+def settled_lines(raw: DataFrame, fact: str, busy: Sequence[str] = ()) -> DataFrame:
     """The lines of an extract that count, in the extract's own columns.
 
     Of equal lines in several files, those of the file with the most of them count (of
     several such files, the one that came first).  Repeats within a file stay.  Lines
-    that cleaning drops are left out.  Equal lines of a file are counted before they are
-    shuffled, so a line that is repeated very often costs no more than others.
+    that cleaning drops are left out.
+
+    Lines are shuffled once, as they are, so all copies of a line meet in one task.  A line
+    with too many copies for that must lie in one of the ``busy`` districts (see
+    ``busy_districts``), whose equal lines are counted by file before they are shuffled.
     """
     line = [*TEXT_FIELDS, *FACTS[fact].measures]
-    kept = cleaning_flags(raw).where("kept").select(
+    cleaned = cleaning_flags(raw).where("kept")
+    is_busy = _place(month_bucket(F.col("date"))).isin(*busy)
+    parts = [cleaned.where(~is_busy), cleaned.where(is_busy)] if busy else [cleaned]
+    usual, *counted_first = [part.select(
         F.col("raw_date").alias("date"), F.col("raw_state").alias("state"), "district", "pincode", *FACTS[fact].measures,
-        "source_file", "received_at")
-    by_file = kept.groupBy(*line, "source_file").agg(F.count(F.lit(1)).alias("copies"), F.min("received_at").alias("received_at"))
+        "source_file", "received_at") for part in parts]
+    return reduce(DataFrame.unionByName, [_settle(part, line) for part in (usual.repartition(*line), *counted_first)])
+
+
+def _settle(lines: DataFrame, line: list[str]) -> DataFrame:
+    # The least struct is found by sorting.  That one sort also serves the second grouping,
+    # and takes less memory than a hash table of all lines.
+    by_file = lines.groupBy(*line, "source_file").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct(F.isnull("received_at"), "received_at")).alias("came"))
     chosen = by_file.groupBy(*line).agg(
-        F.min(F.struct((-F.col("copies")).alias("order"), "received_at", "source_file")).alias("file"))
+        F.min(F.struct((-F.col("copies")).alias("order"), "came.received_at", "source_file")).alias("file"))
     repeated = chosen.select("*", F.explode(F.sequence(F.lit(1), -F.col("file.order"))).alias("copy"))
     return repeated.select(*line, "file.source_file", "file.received_at")
 
 
-def settled_district_totals(delivered: dict[str, DataFrame], settled: dict[str, DataFrame]) -> DataFrame:
+def district_totals(raws: dict[str, DataFrame]) -> DataFrame:
+    """Monthly lines and totals of each fact's districts."""
+    parts = []
+    for fact, raw in raws.items():
+        total = measure_total(*[F.col(m) for m in FACTS[fact].measures])
+        lines = cleaning_flags(raw).where("kept").select(
+            F.lit(fact).alias("fact"), month_bucket(F.col("date")).alias("month"), "state", "district_clean", total.alias("total"))
+        parts.append(lines.groupBy(*_GROUP).agg(F.count(F.lit(1)).alias("lines"), F.sum("total").alias("total")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def busy_districts(totals: DataFrame, least: int = BUSY_LINES) -> dict[str, list[str]]:
+    """By fact, the districts and months that may hold a line with very many copies.
+
+    ``totals`` is the result of ``district_totals``.
+    """
+    of_fact = totals.groupBy("fact").agg(F.sum("lines").alias("all_lines"))
+    busy = totals.where(F.col("lines") > least).join(F.broadcast(of_fact), "fact").where(
+        F.col("lines") > BUSY_SHARE * F.col("all_lines"))
+    found: dict[str, list[str]] = {}
+    for row in busy.select("fact", _place(F.col("month")).alias("place")).collect():
+        found.setdefault(row.fact, []).append(row.place)
+    return found
+
+
+def settled_district_totals(delivered: dict[str, DataFrame], settled: dict[str, DataFrame],
+                            delivered_totals: DataFrame | None = None) -> DataFrame:
     """Monthly lines and totals per district, as delivered and as settled.
 
-    ``settled`` holds the written results of ``settled_lines``.
+    ``settled`` holds the written results of ``settled_lines``.  ``delivered_totals`` are the
+    ``district_totals`` of ``delivered``, if they are already there.
     """
-    sides = {"delivered": delivered, "settled": settled}
-    parts = []
-    for side, raws in sides.items():
-        for fact, raw in raws.items():
-            total = measure_total(*[F.col(m) for m in FACTS[fact].measures])
-            lines = cleaning_flags(raw).where("kept").select(
-                F.lit(fact).alias("fact"), month_bucket(F.col("date")).alias("month"), "state", "district_clean", total.alias("total"))
-            parts.append(lines.groupBy(*_GROUP).agg(F.count(F.lit(1)).alias("lines"), F.sum("total").alias("total"))
-                         .withColumn("side", F.lit(side)))
-    both = reduce(DataFrame.unionByName, parts)
+    sides = {"delivered": district_totals(delivered) if delivered_totals is None else delivered_totals,
+             "settled": district_totals(settled)}
+    both = reduce(DataFrame.unionByName, [totals.withColumn("side", F.lit(side)) for side, totals in sides.items()])
     return both.groupBy(*_GROUP).agg(*[F.sum(F.when(F.col("side") == side, F.col(c)).otherwise(0)).alias(f"{side}_{c}")
                                        for c in ("lines", "total") for side in sides])

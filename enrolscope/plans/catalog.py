@@ -427,9 +427,12 @@ def settled_district_totals(spark: SparkSession, folder: str, out_dir: str | Non
     """
     delivered = ServiceData(spark, folder).raw_facts()
     out = ServiceInputs.in_folder(out_dir or scratch_path(spark, "settled-extracts"))
+    work_dir(spark)
+    totals = settlement.district_totals(delivered).checkpoint(eager=True)
+    busy = settlement.busy_districts(totals)
     for fact, raw in delivered.items():
-        settlement.settled_lines(raw, fact).write.mode("overwrite").parquet(out.fact_path(fact))
-    return settlement.settled_district_totals(delivered, ServiceData(spark, out).raw_facts())
+        settlement.settled_lines(raw, fact, busy.get(fact, ())).write.mode("overwrite").parquet(out.fact_path(fact))
+    return settlement.settled_district_totals(delivered, ServiceData(spark, out).raw_facts(), totals)
 
 
 # ---------------------------------------------------------------- national planning

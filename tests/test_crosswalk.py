@@ -59,3 +59,23 @@ def test_lines_delivered_again_count_once(spark):
         totals = settlement.settled_district_totals({"biometric": delivered}, {"biometric": settled}).collect()
         assert {(r.month, r.settled_lines, r.settled_total) for r in totals} == {("2025-04", 2, 6), (None, 1, 2)}
         assert sum(r.delivered_lines for r in totals) == delivered.count() * 4 // 5
+
+
+LINES = ("date string, state string, district string, pincode string, bio_age_5_17 long, bio_age_17_ long, "
+         "source_file string, received_at timestamp")
+
+
+def test_lines_are_shuffled_once_unless_their_district_is_busy(spark):
+    # Made-up lines with nulls; one file has lines with and without a time.
+    may, june = dt.datetime(2025, 5, 3), dt.datetime(2025, 6, 3)
+    often, rare = ("01-04-2025", "Bihar", "Patna", None, 3, None), (None, "Goa", "North Goa", "1", None, 1)
+    raw = spark.createDataFrame([(*often, "b.csv", may)] * 5 + [(*often, "b.csv", None), (*often, "a.csv", june), (*rare, "b.csv", june),
+                                 (*rare, "a.csv", june), (*rare, "a.csv", None)], LINES)
+    expected = [("Bihar", "b.csv", may)] * 6 + [("Goa", "a.csv", june)] * 2
+    busy = settlement.busy_districts(settlement.district_totals({"biometric": raw}), least=3)
+    assert busy == {"biometric": ["2025-04|Bihar|patna"]}
+    assert settlement.busy_districts(settlement.district_totals({"biometric": raw})) == {}
+    for places, shuffles in (((), 1), (busy["biometric"], 3), (["Goa|north goa"], 3)):
+        settled = settlement.settled_lines(raw, "biometric", places)
+        assert settled._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == shuffles
+        assert sorted(tuple(r) for r in settled.select("state", "source_file", "received_at").collect()) == expected
