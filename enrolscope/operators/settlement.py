Settled extracts: busy districts are recognised by their key

Symptom: settled_district_totals took more CPU time than before its single shuffle where one line made up a fifth of an extract.
Evidence: for such input the test for busy districts worked out state, month and district of every line twice more; 4.7 million lines, a fifth of them one repeated line, took 231 CPU seconds on 6 local cores, against 173 when all lines were shuffled twice.
Fix: the district key alone tells which lines are counted by file before they are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2731 -> 2303 s, shuffle 12.48 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.66 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 872 -> 235 MB; at 6 GB of input CPU 16690 -> 10457 s, shuffle 75.24 -> 33.24 GB, spill 19.47 -> 0.00 GB, read 9.89 -> 9.89 GB, longest task 68 -> 28 s, peak JVM execution memory of a task 1174 -> 268 MB; with hot keys, at 1 GB of input CPU 3220 -> 2412 s, shuffle 12.29 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 872 -> 268 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrolscope.functions.cleaning import measure_total, month_bucket
@@ -14,15 +14,11 @@ from enrolscope.sources.extracts import FACTS, TEXT_FIELDS
 
 _GROUP = ["fact", "month", "state", "district_clean"]
 
-#: A district and month is busy if it has both more lines and a larger share of its fact's lines
-#: than this.  Fewer than 100 can be busy, however much is delivered.
+#: A district is busy if it has in one month both more lines and a larger share of its fact's
+#: lines than this.  Fewer than 100 can be busy, however much is delivered.
 BUSY_LINES, BUSY_SHARE = 100_000, 0.01
 
 
-def _place(month: Column) -> Column:
-    return F.concat_ws("|", month, "state", "district_clean")
-
-
 def settled_lines(raw: DataFrame, fact: str, busy: Sequence[str] = ()) -> DataFrame:
     """The lines of an extract that count, in the extract's own columns.
 
@@ -36,7 +32,7 @@ def settled_lines(raw: DataFrame, fact: str, busy: Sequence[str] = ()) -> DataFr
     """
     line = [*TEXT_FIELDS, *FACTS[fact].measures]
     cleaned = cleaning_flags(raw).where("kept")
-    is_busy = _place(month_bucket(F.col("date"))).isin(*busy)
+    is_busy = F.col("district_clean").isin(*busy)
     parts = [cleaned.where(~is_busy), cleaned.where(is_busy)] if busy else [cleaned]
     usual, *counted_first = [part.select(
         F.col("raw_date").alias("date"), F.col("raw_state").alias("state"), "district", "pincode", *FACTS[fact].measures,
@@ -67,7 +63,7 @@ def district_totals(raws: dict[str, DataFrame]) -> DataFrame:
 
 
 def busy_districts(totals: DataFrame, least: int = BUSY_LINES) -> dict[str, list[str]]:
-    """By fact, the districts and months that may hold a line with very many copies.
+    """By fact, the keys of districts that may hold a line with very many copies.
 
     ``totals`` is the result of ``district_totals``.
     """
@@ -75,8 +71,8 @@ def busy_districts(totals: DataFrame, least: int = BUSY_LINES) -> dict[str, list
     busy = totals.where(F.col("lines") > least).join(F.broadcast(of_fact), "fact").where(
         F.col("lines") > BUSY_SHARE * F.col("all_lines"))
     found: dict[str, list[str]] = {}
-    for row in busy.select("fact", _place(F.col("month")).alias("place")).collect():
-        found.setdefault(row.fact, []).append(row.place)
+    for row in busy.select("fact", "district_clean").distinct().collect():
+        found.setdefault(row.fact, []).append(row.district_clean)
     return found
 
 

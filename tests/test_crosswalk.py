@@ -73,9 +73,9 @@ def test_lines_are_shuffled_once_unless_their_district_is_busy(spark):
                                  (*rare, "a.csv", june), (*rare, "a.csv", None)], LINES)
     expected = [("Bihar", "b.csv", may)] * 6 + [("Goa", "a.csv", june)] * 2
     busy = settlement.busy_districts(settlement.district_totals({"biometric": raw}), least=3)
-    assert busy == {"biometric": ["2025-04|Bihar|patna"]}
+    assert busy == {"biometric": ["patna"]}
     assert settlement.busy_districts(settlement.district_totals({"biometric": raw})) == {}
-    for places, shuffles in (((), 1), (busy["biometric"], 3), (["Goa|north goa"], 3)):
+    for places, shuffles in (((), 1), (busy["biometric"], 3), (["north goa"], 3)):
         settled = settlement.settled_lines(raw, "biometric", places)
         assert settled._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == shuffles
         assert sorted(tuple(r) for r in settled.select("state", "source_file", "received_at").collect()) == expected
